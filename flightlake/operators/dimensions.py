@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlake.functions.keys import aircraft, day_of
-from flightlake.functions.tail_numbers import REGISTRATION_COUNT, icao_to_tail, tail_to_icao
+from flightlake.functions.tail_numbers import REGISTRATION_COUNT, icao_to_tail, tail_to_icao, with_tail_number
 from flightlake.functions.times import epoch_bucket
 from flightlake.operators.ordered import ordered_scan
 
@@ -341,8 +341,9 @@ def registration_catalog(spark, squitters: DataFrame) -> DataFrame:
     )
     heard = squitters.select(aircraft().alias("icao")).where(F.col("icao") != "").distinct()
     heard = heard.withColumn("seen", F.lit(True))
-    return codes.join(heard, "icao", "left").select(
-        "icao", icao_to_tail(F.col("icao")).alias("n_num"), F.coalesce(F.col("seen"), F.lit(False)).alias("seen")
+    joined = codes.join(heard, "icao", "left")
+    return with_tail_number(joined, "icao", "n_num").select(
+        "icao", "n_num", F.coalesce(F.col("seen"), F.lit(False)).alias("seen")
     )
 
 

@@ -101,6 +101,21 @@ def feed_file_report_of(feed: DataFrame) -> DataFrame:
 # Queries over a warehouse folder ------------------------------------------------
 
 
+def landed_feed(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The landed feed lines, spread over all cores when they arrive in few splits.
+
+    Decoding is CPU-bound and narrow. A handful of large unsplittable files
+    would leave cores idle, so a batch read with fewer splits than the
+    default parallelism is redistributed round-robin; on a cluster reading
+    many files this is a no-op.
+    """
+    feed = tables.feed_lines(spark, warehouse)
+    cores = spark.sparkContext.defaultParallelism
+    if feed.rdd.getNumPartitions() < cores:
+        feed = feed.repartition(cores)
+    return feed
+
+
 def feed_ingest_batch(spark: SparkSession, warehouse: str) -> DataFrame:
     """Ingest all landed feed lines into a new squitters table and return its rows.
 
@@ -109,21 +124,21 @@ def feed_ingest_batch(spark: SparkSession, warehouse: str) -> DataFrame:
     append wrote.
     """
     target = scratch_dir(spark, "squitters")
-    run_batch_ingest(tables.feed_lines(spark, warehouse), f"{target}/squitters", f"{target}/rejects")
+    run_batch_ingest(landed_feed(spark, warehouse), f"{target}/squitters", f"{target}/rejects")
     return read_squitters_at(spark, f"{target}/squitters").select(*SQUITTER_COLUMNS)
 
 
 def feed_rejects(spark: SparkSession, warehouse: str) -> DataFrame:
-    return rejected_rows(tables.feed_lines(spark, warehouse))
+    return rejected_rows(landed_feed(spark, warehouse))
 
 
 def squitter_decode(spark: SparkSession, warehouse: str) -> DataFrame:
-    return decoded_rows(tables.feed_lines(spark, warehouse))
+    return decoded_rows(landed_feed(spark, warehouse))
 
 
 def ingest_counts(spark: SparkSession, warehouse: str) -> DataFrame:
-    return ingest_counts_of(tables.feed_lines(spark, warehouse))
+    return ingest_counts_of(landed_feed(spark, warehouse))
 
 
 def feed_file_report(spark: SparkSession, warehouse: str) -> DataFrame:
-    return feed_file_report_of(tables.feed_lines(spark, warehouse))
+    return feed_file_report_of(landed_feed(spark, warehouse))
