@@ -17,7 +17,7 @@ class Receiver:
 HOME_RECEIVER = Receiver(lat=39.5, lon=-98.3)
 
 # A corrected position used when distances are recomputed for a moved antenna.
-SURVEYED_RECEIVER = Receiver(lat=39.62, lon=-98.05)
+CORRECTED_RECEIVER = Receiver(lat=39.62, lon=-98.05)
 
 # The receiver's own clock (generated/logged date and time) runs at UTC-5.
 RECEIVER_UTC_OFFSET_HOURS = -5

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightlake.config import SURVEYED_RECEIVER, Receiver
+from flightlake.config import CORRECTED_RECEIVER, Receiver
 from flightlake.functions.geo import KM_TO_MILES, KM_TO_NM, haversine_km
 from flightlake.functions.keys import day_of, with_aircraft
 from flightlake.schemas import SQUITTER_COLUMNS
@@ -97,7 +97,7 @@ def closest_approaches_daily(squitters: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def receiver_range_recompute(squitters: DataFrame, receiver: Receiver = SURVEYED_RECEIVER) -> DataFrame:
+def receiver_range_recompute(squitters: DataFrame, receiver: Receiver = CORRECTED_RECEIVER) -> DataFrame:
     """Every message's distance from a moved or corrected receiver position."""
     km = haversine_km(F.lit(receiver.lat), F.lit(receiver.lon), F.col("lat"), F.col("lon"))
     return (
