@@ -18,6 +18,11 @@ def build_session(app_name: str = "flightlake", master: str | None = None, **con
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Drop whole-stage codegen for a stage whose generated method would
+        # exceed the JVM's JIT limit (8,000 bytes of bytecode). The 22-field
+        # decode runs about twice as fast that way as one huge method the JIT
+        # never compiles.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
         "spark.ui.enabled": "false",
     }
     for key, value in {**defaults, **conf}.items():
