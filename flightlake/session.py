@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,12 +35,15 @@ def build_session(app_name: str = "flightlake", master: str | None = None, **con
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Jobs that cut lineage or stage intermediate tables write below it, never
-    to a machine-local temporary folder.
+    Jobs that cut lineage or stage intermediate tables write below it. Where it
+    is unset, a session that runs in one process gets a temporary folder; on a
+    cluster that is an error, since executors don't share local folders.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="flightlake-checkpoints-")
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
