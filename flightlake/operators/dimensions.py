@@ -17,6 +17,7 @@ from flightlake.functions.keys import aircraft, day_of
 from flightlake.functions.tail_numbers import REGISTRATION_COUNT, icao_to_tail, tail_to_icao, with_tail_number
 from flightlake.functions.times import epoch_bucket
 from flightlake.operators.ordered import ordered_scan
+from flightlake.operators.views import by_day, during_flight
 
 # --------------------------------------------------------------------------- ids
 
@@ -190,17 +191,11 @@ def flight_interval_merge(flight_log: DataFrame) -> DataFrame:
 
 def flight_log_summary(squitters: DataFrame, flight_log: DataFrame) -> DataFrame:
     """Per flight-log entry: messages during it, their span, top altitude and range."""
-    flights = _log_bounds(flight_log)
+    flights = by_day(_log_bounds(flight_log), squitters)
     s = squitters.where(F.col("n_num").isNotNull()).select(
         "n_num", "parsed_time", "altitude", "distance_nm"
     )
-    pairs = s.join(
-        flights,
-        (s.n_num == flights.n_num_log)
-        & (s.parsed_time > flights.start_time)
-        & (s.parsed_time < flights.end_time),
-        "inner",
-    )
+    pairs = s.join(flights, during_flight(F.col("n_num"), F.col("parsed_time")))
     per_flight = pairs.groupBy("log_id").agg(
         F.count(F.lit(1)).alias("messages"),
         F.min("parsed_time").alias("first_message"),

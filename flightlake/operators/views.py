@@ -8,7 +8,7 @@ equality keys so they plan as hash joins, never nested loops.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlake.schemas import MESSAGE_VIEW_COLUMNS
@@ -41,25 +41,43 @@ def callsigns(squitters: DataFrame) -> DataFrame:
     )
 
 
+def by_day(flight_log: DataFrame, squitters: DataFrame) -> DataFrame:
+    """Closed logged flights with a tail, one row per ``_day`` that they touch.
+
+    Days are limited to those on which messages arrived, so an end time typed
+    centuries ahead does not multiply the row.
+    """
+    heard = squitters.agg(
+        F.to_date(F.min("parsed_time")).alias("_from"), F.to_date(F.max("parsed_time")).alias("_to")
+    )
+    # One row: the span of the stored messages.
+    closed = flight_log.where(F.col("n_num_log").isNotNull() & (F.col("start_time") < F.col("end_time")))
+    first = F.greatest(F.to_date("start_time"), F.col("_from"))
+    last = F.least(F.to_date("end_time"), F.col("_to"))
+    spans = closed.join(F.broadcast(heard)).where((first <= last) & F.col("_from").isNotNull())
+    return spans.withColumn("_day", F.explode(F.sequence(first, last))).drop("_from", "_to")
+
+
+def during_flight(tail: Column, time: Column) -> Column:
+    """Whether a message was sent during a flight of :func:`by_day`; both bounds are exclusive."""
+    return (
+        (tail == F.col("n_num_log"))
+        & (F.to_date(time) == F.col("_day"))
+        & (time > F.col("start_time"))
+        & (time < F.col("end_time"))
+    )
+
+
 def log_view(squitters: DataFrame, flight_log: DataFrame) -> DataFrame:
     """Messages sent during each logged flight, oldest first.
 
     Inner interval join on the exact tail number with both bounds exclusive;
-    a message inside two overlapping flights appears twice. The equality on
-    the tail lets Spark hash or broadcast the flight log instead of a
-    nested-loop join, and the range check runs as a residual condition.
+    a message inside two overlapping flights appears twice. Flights are cut
+    into their days, so a message meets only flights of its own tail and day.
     """
+    flights = by_day(flight_log.select("n_num_log", "start_time", "end_time"), squitters).alias("f")
     s = squitters.where(F.col("n_num").isNotNull()).alias("s")
-    f = flight_log.where(
-        F.col("n_num_log").isNotNull() & F.col("start_time").isNotNull() & F.col("end_time").isNotNull()
-    ).select("n_num_log", "start_time", "end_time").alias("f")
-    joined = s.join(
-        f,
-        (F.col("s.n_num") == F.col("f.n_num_log"))
-        & (F.col("s.parsed_time") > F.col("f.start_time"))
-        & (F.col("s.parsed_time") < F.col("f.end_time")),
-        "inner",
-    )
+    joined = s.join(flights, during_flight(F.col("s.n_num"), F.col("s.parsed_time")))
     return joined.select(*[F.col(f"s.{c}") for c in MESSAGE_VIEW_COLUMNS]).orderBy(
         F.col("parsed_time").asc_nulls_last()
     )

@@ -16,20 +16,24 @@ from flightlake.sources import tables
 
 
 def load_flight_log(spark: SparkSession, warehouse: str, target: str | None = None) -> DataFrame:
-    """Write the flight log with the submitted flights appended; return it."""
+    """Write the flight log with the submitted flights appended; return it.
+
+    ``target`` must not exist yet: the stored log is an input and stays as it
+    is until readers are pointed at the new one.
+    """
     target = target or scratch_dir(spark, "flight_log")
     new = dimensions.flight_log_load(tables.flight_log(spark, warehouse), tables.flight_requests(spark, warehouse))
-    new.write.mode("overwrite").parquet(target)
+    new.write.mode("errorifexists").parquet(target)
     return spark.read.schema(schemas.FLIGHT_LOG).parquet(target)
 
 
 def load_watchlist(spark: SparkSession, warehouse: str, target: str | None = None) -> DataFrame:
-    """Write the merged watchlist and its refused requests; return the watchlist."""
+    """Write the merged watchlist and its refused requests below a new folder; return the watchlist."""
     target = target or scratch_dir(spark, "plane_tracker")
     tracker = tables.plane_tracker(spark, warehouse)
     requests = tables.tracker_requests(spark, warehouse)
-    dimensions.watchlist_load(tracker, requests).write.mode("overwrite").parquet(f"{target}/plane_tracker")
-    dimensions.watchlist_violations(tracker, requests).write.mode("overwrite").parquet(f"{target}/refused")
+    dimensions.watchlist_load(tracker, requests).write.mode("errorifexists").parquet(f"{target}/plane_tracker")
+    dimensions.watchlist_violations(tracker, requests).write.mode("errorifexists").parquet(f"{target}/refused")
     return spark.read.schema(schemas.PLANE_TRACKER).parquet(f"{target}/plane_tracker")
 
 

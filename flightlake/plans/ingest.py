@@ -8,9 +8,9 @@ whole days.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.config import HOME_RECEIVER, Receiver
@@ -19,7 +19,7 @@ from flightlake.operators.enrich import to_squitters
 from flightlake.schemas import SQUITTER_COLUMNS
 from flightlake.session import scratch_dir
 from flightlake.sources import tables
-from flightlake.sources.sinks import append_squitters, count_or_zero, path_exists, read_squitters_at
+from flightlake.sources.sinks import append_squitters, read_squitters_at
 
 
 def stored_rows(feed: DataFrame, receiver: Receiver = HOME_RECEIVER) -> DataFrame:
@@ -52,20 +52,16 @@ def run_batch_ingest(
 ) -> IngestReport:
     """Append the storable rows to ``squitters_path`` and quarantine the rest.
 
-    The counts come from the written data, so they report what the run
-    actually added. Each output is its own narrow job over the feed; the
-    feed is re-read rather than cached, which keeps executor memory flat.
+    The rows are counted as they are written, so nothing is read again for the
+    report. Each output is its own narrow job over the feed; the feed is
+    re-read rather than cached, which keeps executor memory flat.
     """
-    rows = stored_rows(feed, receiver)
-    rejects = rejected_rows(feed)
-    spark = feed.sparkSession
-    before = count_or_zero(spark, squitters_path)
-    rejected_before = spark.read.parquet(rejects_path).count() if path_exists(spark, rejects_path) else 0
-    append_squitters(rows, squitters_path)
-    rejects.write.mode("append").parquet(rejects_path)
-    after = count_or_zero(spark, squitters_path)
-    rejected = spark.read.parquet(rejects_path).count() - rejected_before
-    return IngestReport(lines_read=feed.count(), rows_added=after - before, rows_rejected=rejected)
+    added, refused = Observation(), Observation()
+    total = F.count(F.lit(1)).alias("rows")
+    append_squitters(stored_rows(feed, receiver).observe(added, total), squitters_path)
+    rejected_rows(feed).observe(refused, total).write.mode("append").parquet(rejects_path)
+    rows_added, rows_rejected = added.get["rows"], refused.get["rows"]
+    return IngestReport(rows_added + rows_rejected, rows_added, rows_rejected)
 
 
 def ingest_counts_of(feed: DataFrame) -> DataFrame:
@@ -101,44 +97,31 @@ def feed_file_report_of(feed: DataFrame) -> DataFrame:
 # Queries over a warehouse folder ------------------------------------------------
 
 
-def landed_feed(spark: SparkSession, warehouse: str) -> DataFrame:
-    """The landed feed lines, spread over all cores when they arrive in few splits.
-
-    Decoding is CPU-bound and narrow. A handful of large unsplittable files
-    would leave cores idle, so a batch read with fewer splits than the
-    default parallelism is redistributed round-robin; on a cluster reading
-    many files this is a no-op.
-    """
-    feed = tables.feed_lines(spark, warehouse)
-    cores = spark.sparkContext.defaultParallelism
-    if feed.rdd.getNumPartitions() < cores:
-        feed = feed.repartition(cores)
-    return feed
-
-
 def feed_ingest_batch(spark: SparkSession, warehouse: str) -> DataFrame:
     """Ingest all landed feed lines into a new squitters table and return its rows.
 
-    The rows are appended to a fresh table under the shared scratch folder
-    (rejects beside it), then read back, so the result is exactly what the
-    append wrote.
+    The rows are appended to a fresh table under the shared scratch folder,
+    then read back, so the result is exactly what the append wrote. The
+    rejects and a one-row report of the counts lie beside it.
     """
     target = scratch_dir(spark, "squitters")
-    run_batch_ingest(landed_feed(spark, warehouse), f"{target}/squitters", f"{target}/rejects")
+    report = run_batch_ingest(tables.feed_lines(spark, warehouse), f"{target}/squitters", f"{target}/rejects")
+    counts = {name: F.lit(value).cast("long") for name, value in asdict(report).items()}
+    spark.range(1).select(*(value.alias(name) for name, value in counts.items())).write.parquet(f"{target}/report")
     return read_squitters_at(spark, f"{target}/squitters").select(*SQUITTER_COLUMNS)
 
 
 def feed_rejects(spark: SparkSession, warehouse: str) -> DataFrame:
-    return rejected_rows(landed_feed(spark, warehouse))
+    return rejected_rows(tables.feed_lines(spark, warehouse))
 
 
 def squitter_decode(spark: SparkSession, warehouse: str) -> DataFrame:
-    return decoded_rows(landed_feed(spark, warehouse))
+    return decoded_rows(tables.feed_lines(spark, warehouse))
 
 
 def ingest_counts(spark: SparkSession, warehouse: str) -> DataFrame:
-    return ingest_counts_of(landed_feed(spark, warehouse))
+    return ingest_counts_of(tables.feed_lines(spark, warehouse))
 
 
 def feed_file_report(spark: SparkSession, warehouse: str) -> DataFrame:
-    return feed_file_report_of(landed_feed(spark, warehouse))
+    return feed_file_report_of(tables.feed_lines(spark, warehouse))

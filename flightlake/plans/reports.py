@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightlake.operators import positions, quality, sessions, traffic, views
+from flightlake.operators import movements, positions, quality, sessions, traffic, views
 from flightlake.sources import tables
 
 # Instant of the map snapshot report.
@@ -132,3 +132,19 @@ def receiver_outages(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def implausible_positions(spark: SparkSession, warehouse: str) -> DataFrame:
     return sessions.implausible_positions(tables.squitters(spark, warehouse))
+
+
+def state_vectors(spark: SparkSession, warehouse: str) -> DataFrame:
+    return movements.state_vectors(tables.squitters(spark, warehouse))
+
+
+def takeoffs_landings(spark: SparkSession, warehouse: str) -> DataFrame:
+    return movements.takeoffs_landings(tables.squitters(spark, warehouse))
+
+
+def callsign_flight_numbers(spark: SparkSession, warehouse: str) -> DataFrame:
+    return movements.callsign_flight_numbers(tables.squitters(spark, warehouse))
+
+
+def receiver_coverage_daily(spark: SparkSession, warehouse: str) -> DataFrame:
+    return movements.receiver_coverage_daily(tables.squitters(spark, warehouse))

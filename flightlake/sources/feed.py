@@ -40,7 +40,7 @@ def read_feed_text(spark: SparkSession, path: str) -> DataFrame:
 
 def read_feed_text_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Newly landed text files as a stream of feed lines."""
-    reader = spark.readStream
+    reader = spark.readStream.schema("value string")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return _lines(reader.text(path, wholetext=True))

@@ -35,8 +35,20 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return found
 
 
+def refuse_stream_table(spark: SparkSession, path: str) -> None:
+    """Raise if a stream writes the table at ``path``.
+
+    Readers of such a table see only the files in the stream's commit log, so
+    rows from a batch job would be invisible, and replaced days unreadable.
+    Compacting it makes a copy that batch jobs may write.
+    """
+    if path_exists(spark, f"{path.rstrip('/')}/_spark_metadata"):
+        raise ValueError(f"{path} is written by a stream; compact it into a new table before a batch job writes to it")
+
+
 def append_squitters(rows: DataFrame, path: str) -> None:
     """Append rows to a squitters table, by column name, partitioned by day."""
+    refuse_stream_table(rows.sparkSession, path)
     rows.select(*SQUITTER_COLUMNS).write.mode("append").partitionBy("ingest_date").parquet(path)
 
 
@@ -45,10 +57,6 @@ def read_squitters_at(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.SQUITTERS).parquet(path).select(*SQUITTER_COLUMNS)
 
 
-def count_or_zero(spark: SparkSession, path: str) -> int:
-    return read_squitters_at(spark, path).count() if path_exists(spark, path) else 0
-
-
 def write_table(df: DataFrame, path: str, partition_by: str | None = None, mode: str = "overwrite") -> None:
     writer = df.write.mode(mode)
     if partition_by:
