@@ -20,10 +20,14 @@ def labelled_sample(
     Null labels, null texts and held-out ids are passed over.
     """
     rows = labelled.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull() & ~held_out(id_col))
-    order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
+    ids = rows.select(F.col(label_col).alias("label"), F.col(id_col).alias("id"), F.xxhash64(id_col).alias("order"))
+    # About twice the wanted number pass by their hash, so the ranking below sees few rows of any label.
+    sizes = ids.groupBy("label").count()
+    near = F.pmod("order", F.lit(1_000_000)) * F.col("count") < F.lit(2_000_000 * per_label)
     chosen = (
-        rows.select(F.col(label_col).alias("label"), F.col(id_col).alias("id"))
-        .withColumn("place", F.row_number().over(order))
+        ids.join(sizes, "label")
+        .where(near)
+        .withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy("order", "id")))
         .where(F.col("place") <= per_label)
         .select("id")
         .distinct()

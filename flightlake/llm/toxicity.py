@@ -27,6 +27,8 @@ from flightlake.llm.samples import held_out, labelled_sample
 
 #: Bytes of the shortest repeat that the compressor uses; fragments are chosen in the same unit.
 GRAM = 5
+#: Toxic texts that must share a fragment. Rarer ones are mostly chance.
+SHARE = 0.025
 WINDOW = 64
 LEVEL = 5
 THRESHOLD = 0.3
@@ -63,7 +65,7 @@ def _normal(text: str) -> bytes:
 
 
 def _toxic_fragments(toxic: list[bytes], ordinary: list[bytes]) -> bytes:
-    """Fragments that at least 1 % of the toxic texts share and no ordinary text has.
+    """Fragments that at least ``SHARE`` of the toxic texts have and no ordinary text has.
 
     A fragment is left out if longer ones already hold all of its parts. The
     most frequent ones stand last, where the compressor refers to them most
@@ -73,7 +75,7 @@ def _toxic_fragments(toxic: list[bytes], ordinary: list[bytes]) -> bytes:
         return b""
     known = np.unique(np.concatenate([_grams(text) for text in ordinary] or [np.zeros(0, np.int64)]))
     grams, texts = np.unique(np.concatenate([np.unique(_grams(text)) for text in toxic]), return_counts=True)
-    marked = grams[(texts >= max(3, len(toxic) // 100)) & ~np.isin(grams, known)]
+    marked = grams[(texts >= max(3, SHARE * len(toxic))) & ~np.isin(grams, known)]
     times: Counter[bytes] = Counter()
     for text in toxic:
         at = np.flatnonzero(np.isin(_grams(text), marked))
