@@ -25,7 +25,7 @@ def labelled_sample(
     sizes = ids.groupBy("label").count()
     near = F.pmod("order", F.lit(1_000_000)) * F.col("count") < F.lit(2_000_000 * per_label)
     chosen = (
-        ids.join(sizes, "label")
+        ids.join(F.broadcast(sizes), "label")  # one row per label
         .where(near)
         .withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy("order", "id")))
         .where(F.col("place") <= per_label)
