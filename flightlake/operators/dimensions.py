@@ -57,17 +57,25 @@ def sequence_numbers(df: DataFrame, order: Sequence[Column], start: Column, out:
     )
 
 
-def flight_log_load(flight_log: DataFrame, requests: DataFrame) -> DataFrame:
-    """The flight log with every request appended under a new ``log_id``.
+def numbered_requests(flight_log: DataFrame, requests: DataFrame) -> DataFrame:
+    """Requests with their new ``log_id``, above the greatest existing one.
 
-    Requests are numbered by start time (NULLs last) then request id,
-    starting above the greatest existing id.
+    They are numbered by start time (NULLs last) then request id.
     """
     top = flight_log.select(F.coalesce(F.max("log_id"), F.lit(0)).cast("long")).scalar()
     order = [F.col("start_time").asc_nulls_last(), F.col("request_id").asc()]
-    numbered = sequence_numbers(requests, order, top, "log_id")
-    added = numbered.select("log_id", "n_num_log", "pilot_name", "start_time", "end_time")
-    return flight_log.select("log_id", "n_num_log", "pilot_name", "start_time", "end_time").unionByName(added)
+    return sequence_numbers(requests, order, top, "log_id")
+
+
+def with_flights(flight_log: DataFrame, numbered: DataFrame) -> DataFrame:
+    """The flight log with the requests of :func:`numbered_requests` appended."""
+    columns = ["log_id", "n_num_log", "pilot_name", "start_time", "end_time"]
+    return flight_log.select(*columns).unionByName(numbered.select(*columns))
+
+
+def flight_log_load(flight_log: DataFrame, requests: DataFrame) -> DataFrame:
+    """The flight log with every request appended under a new ``log_id``."""
+    return with_flights(flight_log, numbered_requests(flight_log, requests))
 
 
 # --------------------------------------------------------------------- watchlist
@@ -77,7 +85,8 @@ DUPLICATE_IN_BATCH = "duplicate_in_batch"
 ALREADY_TRACKED = "already_tracked"
 
 
-def _flag_requests(plane_tracker: DataFrame, requests: DataFrame) -> DataFrame:
+def flag_requests(plane_tracker: DataFrame, requests: DataFrame) -> DataFrame:
+    """Requests with the first ``reason`` to refuse them, NULL for those to accept."""
     counts = (
         requests.where(F.col("n_num_tracked").isNotNull())
         .groupBy("n_num_tracked")
@@ -95,14 +104,14 @@ def _flag_requests(plane_tracker: DataFrame, requests: DataFrame) -> DataFrame:
 
 def watchlist_violations(plane_tracker: DataFrame, requests: DataFrame) -> DataFrame:
     """Requests a load must refuse, each with the first reason that applies."""
-    return _flag_requests(plane_tracker, requests).where(F.col("reason").isNotNull()).select(
+    return flag_requests(plane_tracker, requests).where(F.col("reason").isNotNull()).select(
         "request_id", "n_num_tracked", "reason"
     )
 
 
 def watchlist_load(plane_tracker: DataFrame, requests: DataFrame) -> DataFrame:
     """The watchlist with every acceptable request added (exact-text keys)."""
-    accepted = _flag_requests(plane_tracker, requests).where(F.col("reason").isNull())
+    accepted = flag_requests(plane_tracker, requests).where(F.col("reason").isNull())
     return plane_tracker.select("n_num_tracked", "active").unionByName(
         accepted.select("n_num_tracked", "active")
     )

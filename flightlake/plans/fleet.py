@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlake import schemas
-from flightlake.operators import dimensions, sessions
+from flightlake.operators import dimensions, log_repair, sessions
 from flightlake.session import scratch_dir
 from flightlake.sources import tables
 
@@ -62,6 +62,14 @@ def unlogged_activity(spark: SparkSession, warehouse: str) -> DataFrame:
     )
 
 
+def flight_log_repair(spark: SparkSession, warehouse: str, target: str | None = None) -> DataFrame:
+    """Write the repaired flight log to a new folder and return it; the stored log stays as it is."""
+    target = target or scratch_dir(spark, "flight_log_repair")
+    segments = sessions.flight_segments(tables.squitters(spark, warehouse))
+    log_repair.repair_flight_log(tables.flight_log(spark, warehouse), segments).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
 def watchlist_last_seen(spark: SparkSession, warehouse: str) -> DataFrame:
     return dimensions.watchlist_last_seen(tables.plane_tracker(spark, warehouse), tables.squitters(spark, warehouse))
 
@@ -168,6 +176,28 @@ WHERE n_num IN (SELECT n_num_tracked FROM plane_tracker)
 """
 
 
+FLIGHT_LOG_REPAIR_SQL = f"""
+WITH {REGISTRY_STEPS},
+valid AS (SELECT tail FROM reg UNION SELECT 'N' UNION
+          SELECT 'N' || substr(tail, 3) FROM reg WHERE regexp_full_match(tail, 'N1[A-HJ-NP-Z]{{1,2}}')),
+seg AS ({sessions.FLIGHT_SEGMENTS_SQL}),
+typed AS (SELECT *, upper(trim(n_num_log, ' ')) AS t FROM flight_log),
+mended AS (SELECT *, CASE WHEN t IN (SELECT tail FROM valid) THEN t
+                          WHEN 'N' || t IN (SELECT tail FROM valid) THEN 'N' || t
+                          ELSE n_num_log END AS tail FROM typed),
+closed AS (SELECT m.log_id, s.segment_end, row_number() OVER (
+             PARTITION BY m.log_id ORDER BY s.segment_start, s.segment_end DESC) AS rn
+           FROM mended m JOIN seg s ON s.n_num = m.tail AND s.segment_end > m.start_time
+            AND s.segment_start <= m.start_time + INTERVAL 1 HOUR
+           WHERE m.end_time IS NULL OR m.end_time <= m.start_time)
+SELECT m.log_id, m.tail AS n_num_log, m.pilot_name, m.start_time,
+       coalesce(c.segment_end, m.end_time) AS end_time,
+       m.tail IS DISTINCT FROM m.n_num_log AS tail_changed,
+       coalesce(c.segment_end, m.end_time) IS DISTINCT FROM m.end_time AS end_changed
+FROM mended m LEFT JOIN closed c ON c.log_id = m.log_id AND c.rn = 1
+"""
+
+
 def _tail_number_enrich_sql() -> str:
     from flightlake.plans.ingest_sql import TAIL_NUMBER_STEPS
 

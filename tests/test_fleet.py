@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightlake.functions.tail_numbers import tail_to_icao
-from flightlake.operators import dimensions
+from flightlake.operators import dimensions, log_repair, sessions
 from flightlake.plans import fleet
+from flightlake.sources import tables
 from tests.oracle import assert_same
 
 CASES = [
@@ -24,6 +25,7 @@ CASES = [
     (fleet.fleet_code_mismatch, fleet.FLEET_CODE_MISMATCH_SQL),
     (fleet.fleet_activity, fleet.FLEET_ACTIVITY_SQL),
     (fleet.unlogged_activity, fleet.UNLOGGED_ACTIVITY_SQL),
+    (fleet.flight_log_repair, fleet.FLIGHT_LOG_REPAIR_SQL),
 ]
 
 
@@ -50,3 +52,10 @@ def test_new_log_ids_are_contiguous(spark, sf01):
     top = spark.read.parquet(f"{sf01}/flight_log.parquet").agg(F.max("log_id")).first()[0]
     added = [i for i in ids if i > top]
     assert added == list(range(top + 1, top + 1 + len(added)))
+
+
+def test_a_second_repair_changes_nothing(spark, sf01):
+    once = fleet.flight_log_repair(spark, sf01)
+    assert once.where("tail_changed").count() > 0 and once.where("end_changed").count() > 0
+    again = log_repair.repair_flight_log(once, sessions.flight_segments(tables.squitters(spark, sf01)))
+    assert again.where("tail_changed OR end_changed").count() == 0
