@@ -1,21 +1,19 @@
 """Close encounters: pairs of aircraft near each other in space, height and time.
 
-A grid join instead of comparing all pairs. Every position falls in a cell
-of (10 s of receiver time) x (twice the 1 nm latitude bound) x (2,000 ft):
-each cell is twice the matching threshold in its dimension. A matching pair
-is then in the same cell or in adjacent cells, and a point can only match
-across the boundary it lies closer to. So one side keeps its home cell and
-the other side is copied to its home cell plus, per dimension, the nearer
-neighbour: 2^3 = 8 copies, each pair is met exactly once, and the exact
-distance, height and time tests run only inside a cell. Cells hold the few
-aircraft within seconds, a nautical mile and a couple of thousand feet of
-each other, so no task sees all pairs of anything.
+A grid join instead of comparing all pairs. Every position falls in a cell of
+10 s of receiver time by 2 nm by 2 nm: each cell is twice the matching
+threshold in its dimension. A matching pair is then in the same cell or in
+adjacent cells, and a point can only match across the boundary it lies closer
+to. So one side keeps its home cell and the other side is copied to its home
+cell plus, per dimension, the nearer neighbour: 2^3 = 8 copies, each pair is met
+exactly once, and the exact distance, height and time tests run only inside a
+cell. The horizontal cells lie on the plane of the equator, seen from above the
+pole. Two points are never farther apart there than on the ground, so neither
+the date line nor the poles need care.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,9 +25,9 @@ MAX_SECONDS = 5
 MAX_NM = 1.0
 MAX_FEET = 1000
 
-# A great-circle distance d bounds the latitude difference: |dlat| <= d / R.
-_LAT_BOUND_DEG = math.degrees((MAX_NM / KM_TO_NM) / EARTH_RADIUS_KM) * 1.01
-_WIDTH = {"t": 2 * MAX_SECONDS * 1_000_000, "y": 2 * _LAT_BOUND_DEG, "z": 2 * MAX_FEET}
+# The horizontal bound as a share of the Earth's radius, with room for rounding.
+_BOUND = MAX_NM / KM_TO_NM / EARTH_RADIUS_KM * 1.01
+_WIDTH = {"t": 2 * MAX_SECONDS * 1_000_000, "x": 2 * _BOUND, "y": 2 * _BOUND}
 
 
 def _cell(value: Column, width: float) -> tuple[Column, Column]:
@@ -48,7 +46,8 @@ def close_encounters(squitters: DataFrame) -> DataFrame:
         .where(F.col("ts").isNotNull())
         .distinct()
     )
-    coords = {"t": micros(F.col("ts")), "y": F.col("lat"), "z": F.col("altitude")}
+    lat, lon = F.radians("lat"), F.radians("lon")
+    coords = {"t": micros(F.col("ts")), "x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon)}
     cells = {}
     for dim, expr in coords.items():
         cells[dim] = _cell(expr, _WIDTH[dim])
