@@ -1,25 +1,28 @@
-"""Repeated passages, found by content-defined chunking.
+"""Repeated passages, found by content-defined windows.
 
-A gear rolling hash runs over the bytes of each text. Where it takes one of a
-few values at the start of a word, a chunk begins. A cut depends on the 16
-bytes before it only, so a passage is cut the same way wherever it stands, and
-an insertion moves no cut behind it. Chunks are compared across documents by
-their digests. A run of repeated chunks counts as a repeated passage once it is
-long enough; single common phrases are left alone.
+Windows of fixed length in words are compared across documents by their
+digests. Of any eight neighbouring windows, the one whose first 16 bytes have
+the least gear rolling hash takes part. So a passage gets the same windows
+wherever it stands, an insertion moves none behind it, and the windows overlap
+without gaps. A window is as long as the shortest passage that counts, so each
+one found is a whole sequence of words that another document has too, and
+common phrases are left alone. Overlapping windows join into one passage.
 
 Each block of texts first settles its own repeats. Only one document per block
-and chunk takes part in the comparison across blocks, so a passage that
+and window takes part in the comparison across blocks, so a passage that
 millions of documents share does not gather in one task.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -31,17 +34,19 @@ MIN_WORDS = 16
 
 _BLOCK_BYTES = 2 << 20
 _REACH = 16  # bytes that the hash at one place depends on
+_APART = 8  # words between two windows at most
 _GEAR = np.array([xxhash.xxh3_64_intdigest(bytes([b])) & 0xFFFFFFFF for b in range(256)], np.uint32)
 _GEAR[0] = 0  # zero bytes between texts leave no trace in the hash
 _SPACE = np.isin(np.arange(256), list(b"\0 \t\n\v\f\r"))
+_BLANK = re.compile(rb"[\0 \t\n\v\f\r]*")
 
 
-def chunks(texts: list[bytes]) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
-    """Cuts texts into chunks of about four words.
+def windows(texts: list[bytes], n_words: int) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+    """Windows of ``n_words`` words, one for about every fourth word.
 
-    Returns the bytes that hold all texts, and for each chunk its text, start
-    and end in them. A chunk begins at a word and takes the white space behind
-    its last word along.
+    Returns the bytes that hold all texts, and for each window its text, start
+    and end in them. The first and last words of a text have a window as well;
+    a text with fewer words has none.
     """
     gap = bytes(_REACH)
     held = gap + gap.join(texts) + gap
@@ -54,15 +59,19 @@ def chunks(texts: list[bytes]) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarra
         gear, reach = wider, 2 * reach
     blank = _SPACE[codes]
     starts = np.flatnonzero(~blank[1:] & blank[:-1]) + 1
+    ends = np.flatnonzero(blank[1:] & ~blank[:-1]) + 1
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-    ends_of = np.cumsum(sizes + _REACH)
-    starts_of = ends_of - sizes
-    owners = np.searchsorted(starts_of, starts, side="right") - 1
-    opens = (gear[starts - 1] >> np.uint32(30) == 0) | np.append(True, owners[1:] != owners[:-1])[: len(starts)]
-    starts, owners = starts[opens], owners[opens]
-    ends = np.append(starts[1:], 0)
-    last = np.append(owners[1:] != owners[:-1], True)[: len(owners)]
-    return held, owners, starts, np.where(last, ends_of[owners], ends[: len(owners)])
+    owners = np.searchsorted(np.cumsum(sizes + _REACH) - sizes, starts, side="right") - 1
+    first = np.arange(max(0, len(starts) - n_words + 1))
+    first = first[owners[first] == owners[first + n_words - 1]]
+    change = np.flatnonzero(np.diff(owners[first]))
+    taken = [first[:1], first[change], first[change + 1], first[-1:]]
+    if len(first) >= (apart := min(_APART, n_words)):
+        near = np.flatnonzero(owners[first[: len(first) - apart + 1]] == owners[first[apart - 1 :]])
+        least = sliding_window_view(gear[starts[first] + _REACH - 1], apart).argmin(axis=1)
+        taken.append(first[near + least[near]])
+    first = np.unique(np.concatenate(taken))
+    return held, owners[first], starts[first], ends[first + n_words - 1]
 
 
 def digests(held: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -72,21 +81,29 @@ def digests(held: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def _passages(text: str, marked: np.ndarray, min_words: int) -> list[tuple[int, int, int]]:
-    """``(start, end, words)`` in bytes of the runs of marked chunks with enough words."""
+    """``(start, end, words)`` in bytes of the passages that marked windows cover, with the white space behind them."""
     if not len(marked):
         return []
-    held, _, starts, ends = chunks([text.encode()])
+    data = text.encode()
+    held, _, starts, ends = windows([data], min_words)
     hit = np.isin(digests(held, starts, ends), marked)
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]]).astype(np.int8)))
-    found = []
-    for first, stop in edges.reshape(-1, 2).tolist():
-        start, end = int(starts[first]), int(ends[stop - 1])
-        if (words := len(held[start:end].split())) >= min_words:
-            found.append((start - _REACH, end - _REACH, words))
-    return found
+    found: list[list[int]] = []
+    for start, end in zip((starts[hit] - _REACH).tolist(), (ends[hit] - _REACH).tolist()):
+        end = _BLANK.match(data, end).end()
+        if found and start <= found[-1][1]:
+            found[-1][1] = end
+        else:
+            found.append([start, end])
+    return [(start, end, len(data[start:end].split())) for start, end in found]
 
 
-def _shared_chunks(docs: DataFrame) -> DataFrame:
+def _new_words(data: bytes, passage: tuple[int, int, int], repeats: list[tuple[int, int, int]]) -> int:
+    """Words of a passage that stand in none of the repeated ones."""
+    start, end, words = passage
+    return words - sum(len(data[max(start, a) : min(end, b)].split()) for a, b, _ in repeats if a < end and start < b)
+
+
+def _shared_windows(docs: DataFrame, min_words: int) -> DataFrame:
     """Per document the digests that repeat an earlier one, and those that later documents repeat.
 
     ``id, repeats, originals``; documents without either are left out. The
@@ -95,7 +112,7 @@ def _shared_chunks(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_blocks(batches, _BLOCK_BYTES):
-            held, owners, starts, ends = chunks([text.encode() for text in texts])
+            held, owners, starts, ends = windows([text.encode() for text in texts], min_words)
             ids = rows.column(0).to_numpy()[owners]
             found = digests(held, starts, ends)
             order = np.lexsort((ids, found))
@@ -141,7 +158,9 @@ def repeated_passages(
 
     ``start`` and ``n_chars`` locate it in the text, ``is_first`` marks the
     copy that deduplication leaves in place: the one in the document with the
-    smallest id. Documents without such a passage have no row, so null, empty
+    smallest id. A first copy may hold words of a still earlier document, which
+    are then reported as well, but at least ``min_words`` of its words are new.
+    Documents without such a passage have no row, so null, empty
     and unique texts are absent. Repeated rows of one id are one document; rows
     with a null id are left out.
     """
@@ -153,8 +172,10 @@ def repeated_passages(
             found = []
             for k, (id_, text) in enumerate(zip(ids, own)):
                 data = text.encode()
-                for column, is_first in zip(marks, (False, True)):
-                    for start, end, words in _passages(text, column[k].values.to_numpy(), min_words):
+                repeats, firsts = (_passages(text, column[k].values.to_numpy(), min_words) for column in marks)
+                firsts = [own for own in firsts if _new_words(data, own, repeats) >= min_words]
+                for passages, is_first in ((repeats, False), (firsts, True)):
+                    for start, end, words in passages:
                         place = len(data[:start].decode()), len(data[start:end].decode())
                         found.append(dict(zip(schema.names, (id_, *place, words, is_first))))
             yield pa.RecordBatch.from_pylist(found, schema)
@@ -163,7 +184,7 @@ def repeated_passages(
         [(id_col, pa.int64()), ("start", pa.int64()), ("n_chars", pa.int64()), ("n_words", pa.int64()),
          ("is_first", pa.bool_())]
     )
-    holders = texts.join(_shared_chunks(texts), "id").select("id", "repeats", "originals", "text")
+    holders = texts.join(_shared_windows(texts, min_words), "id").select("id", "repeats", "originals", "text")
     return holders.mapInArrow(
         run, f"`{id_col}` bigint, start bigint, n_chars bigint, n_words bigint, is_first boolean"
     )
@@ -191,7 +212,7 @@ def drop_repeated_passages(
             out.append(text)
         return pd.Series(out, dtype=object)
 
-    shared = _shared_chunks(_texts(docs, id_col, text_col)).where(F.size("repeats") > 0)
+    shared = _shared_windows(_texts(docs, id_col, text_col), min_words).where(F.size("repeats") > 0)
     shared = shared.select(F.col("id").alias("_id"), F.col("repeats").alias("_repeats"))
     joined = docs.join(shared, F.col(id_col).cast("long") == F.col("_id"), "left")
     return joined.withColumn(text_col, cut(F.col(text_col), F.col("_repeats"))).select(*docs.columns)

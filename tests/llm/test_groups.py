@@ -70,6 +70,20 @@ def test_shared_passages_are_cut_from_all_but_the_first(spark, odd_docs, words):
     assert kept.columns == odd_docs.columns and sorted(map(str, kept.collect())) == sorted(map(str, odd_docs.collect()))
 
 
+def test_first_holders_of_passages_made_of_common_words_are_found(spark, words):
+    rng = random.Random(9)
+    common = words[:12]
+    text = lambda n: " ".join(rng.choices(common, k=n))
+    passages = [text(60) for _ in range(10)]
+    rows = [(k, text(400)) for k in range(40)] + [(40 + k, f"{text(50)} {passages[k % 10]} {text(50)}") for k in range(30)]
+    found = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    texts = dict(rows)
+    assert {r.doc_id for r in found if r.is_first} == set(range(40, 50))
+    assert {r.doc_id for r in found if not r.is_first} == set(range(50, 70))
+    for r in found:
+        assert r.n_words >= 40 and texts[r.doc_id][r.start : r.start + r.n_chars].strip() in passages[r.doc_id % 10]
+
+
 def test_sources_stay_within_one_block_of_their_share(spark):
     shares = {"a": 7, "b": 2, "c": 1, None: 3}
     table = spark.createDataFrame(list(shares.items()), "source string, share int")
