@@ -84,6 +84,13 @@ def test_first_holders_of_passages_made_of_common_words_are_found(spark, words):
         assert r.n_words >= 40 and texts[r.doc_id][r.start : r.start + r.n_chars].strip() in passages[r.doc_id % 10]
 
 
+def test_texts_made_of_common_words_are_not_cut(spark, words):
+    rng = random.Random(10)
+    rows = [(k, " ".join(rng.choices(words[:12], k=400))) for k in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {tuple(r) for r in passage_dedup.drop_repeated_passages(docs).collect()} == set(rows)
+
+
 def test_sources_stay_within_one_block_of_their_share(spark):
     shares = {"a": 7, "b": 2, "c": 1, None: 3}
     table = spark.createDataFrame(list(shares.items()), "source string, share int")
@@ -153,3 +160,5 @@ def test_vector_duplicates_equal_comparing_all_pairs(spark):
     assert 0.98 * true <= sum(links[k] for k in range(len(rows))) <= true
     assert np.mean([r.component_id == root[r.vec_id] for r in found if r.vec_id is not None and r.vec_id < 2000]) >= 0.98
     assert all(links[k] == 0 for k in range(2000, 2005))
+
+
