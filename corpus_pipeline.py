@@ -2,7 +2,8 @@
 
 Toxic documents go, one of each group of near-duplicates stays, passages that
 several documents share stay in the first one only, the sources are mixed, and
-the texts are encoded. A stage reads what the previous one wrote, so a failed
+the texts are encoded. Every text keeps its place in the mixed order as ``slot``
+and ``place``, as files are not read back in the order they were written. A stage reads what the previous one wrote, so a failed
 run can go on from the last complete table.
 """
 
@@ -30,11 +31,11 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return mixing.mixed(docs)
+    return mixing.mixed(docs, with_place=True)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return byte_pairs.encode(docs, token_ranks())
+    return byte_pairs.encode(docs.sort("slot", "place"), token_ranks(), keep=("slot", "place"))
 
 
 STAGES = [

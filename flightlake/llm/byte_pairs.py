@@ -15,7 +15,7 @@ import base64
 import hashlib
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -169,11 +169,13 @@ class MergeReplay:
         return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Token ids of every whole text: ``id_col``, ``ids`` (array of int).
+def encode(
+    docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text", keep: Sequence[str] = ()
+) -> DataFrame:
+    """Token ids of every whole text: ``id_col``, ``ids`` (array of int), and the columns in ``keep``.
 
-    A null or empty text has an empty array. Rows are encoded one by one:
-    repeated rows and null ids stay as they are, and other columns are left out.
+    A null or empty text has an empty array. Rows are encoded one by one, in
+    their order: repeated rows and null ids stay as they are.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
@@ -184,10 +186,11 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
             ids = [np.frombuffer(x, "<i4") for x in replay.encode_texts(texts)]
             offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
-            yield pa.RecordBatch.from_arrays([rows.column(0), lists], [id_col, "ids"])
+            yield pa.RecordBatch.from_arrays([rows.column(0), lists, *rows.columns[1:-1]], [id_col, "ids", *keep])
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, F.col(text_col)).mapInArrow(run, f"`{id_col}` {kind}, ids array<int>")
+    kinds = {name: docs.schema[name].dataType.simpleString() for name in (id_col, *keep)}
+    schema = ", ".join([f"`{id_col}` {kinds[id_col]}", "ids array<int>", *(f"`{name}` {kinds[name]}" for name in keep)])
+    return docs.select(id_col, *keep, F.col(text_col)).mapInArrow(run, schema)
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:

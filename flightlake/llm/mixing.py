@@ -121,11 +121,16 @@ def mixing_order(
     )
 
 
-def mixed(docs: DataFrame, shares: DataFrame | None = None, **options) -> DataFrame:
-    """All documents with all columns, in mixed order from the first partition to the last."""
+def mixed(docs: DataFrame, shares: DataFrame | None = None, with_place: bool = False, **options) -> DataFrame:
+    """All documents with all columns, in mixed order from the first partition to the last.
+
+    Files are not read back in the order they were written. ``with_place`` adds
+    the columns ``slot`` and ``place``, which restore the order of a stored table.
+    """
     id_col, source_col = options.get("id_col", "doc_id"), options.get("source_col", "source")
     order = mixing_order(docs, shares, **options).select(
         F.col(id_col).alias("_id"), F.col("source").alias("_source"), F.col("slot").alias("_slot"), F.col("place").alias("_place")
     )
     same = F.col(id_col).eqNullSafe(F.col("_id")) & F.col(source_col).eqNullSafe(F.col("_source"))
-    return docs.join(order, same).sort("_slot", "_place").select(*docs.columns)
+    places = [F.col("_slot").alias("slot"), F.col("_place").alias("place")] if with_place else []
+    return docs.join(order, same).sort("_slot", "_place").select(*docs.columns, *places)

@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from flightlake.llm import mixing, near_dedup, page_text, passage_dedup, vector_dedup
 from flightlake.llm.components import components
 
@@ -109,6 +111,21 @@ def test_sources_stay_within_one_block_of_their_share(spark):
     assert mixed.columns == docs.columns and mixed.count() == 360
 
 
+def test_encoded_texts_keep_the_mixed_order_of_a_stored_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "token_ranks", lambda: {bytes([b]): b for b in range(256)} | {b"xx": 256})
+    docs = spark.createDataFrame([(k, "x" * (k % 50), "ab"[k % 3 == 0]) for k in range(3000)], "doc_id long, text string, source string")
+    order = [r.doc_id for r in mixing.mixing_order(docs).sort("slot", "place").collect()]
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    for start, stop in [(0, 100), (100, 900), (900, 3000)]:  # the largest file is read first
+        part = mixed.where(F.col("doc_id").isin(order[start:stop])).coalesce(1)
+        part.write.mode("append").parquet(str(tmp_path / "mixed"))
+    stored = spark.read.parquet(str(tmp_path / "mixed"))
+    assert [r.doc_id for r in stored.collect()] != order
+    encoded = corpus_pipeline.encode(spark, stored, "")
+    assert [r.doc_id for r in encoded.collect()] == order
+    assert [r.doc_id for r in encoded.sort("slot", "place").collect()] == order
+
+
 def test_mixing_odd_rows(odd_docs):
     assert mixing.mixed(odd_docs).count() == odd_docs.count()
     assert mixing.mixing_order(odd_docs.limit(0)).count() == 0
