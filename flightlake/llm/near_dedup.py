@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlake.llm.blocks import Numbering, text_blocks
@@ -126,8 +126,13 @@ def band_keys(values: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
+def _mark(id_: Column, text: Column) -> Column:
+    """Tells rows without an id apart, by their text; null for all others."""
+    return F.when(id_.isNull(), F.sha2(text.cast("binary"), 256))
+
+
 def _sketches(docs: DataFrame, size: int) -> DataFrame:
-    """``id, n_shingles, digest, bands`` of every row; the last two are null for an empty set."""
+    """``id, mark, n_shingles, digest, bands`` of every row; the last two are null for an empty set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_blocks(batches):
@@ -136,15 +141,16 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     rows.column(0),
+                    rows.column(1),
                     pa.array([len(own) for own in sets], pa.int64()),
                     pa.array([xxhash.xxh3_128_digest(own.tobytes()) if len(own) else None for own in sets], pa.binary()),
                     pa.array([key if len(own) else None for own, key in zip(sets, keys)], pa.list_(pa.int64())),
                 ],
-                ["id", "n_shingles", "digest", "bands"],
+                ["id", "mark", "n_shingles", "digest", "bands"],
             )
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"id {kind}, n_shingles bigint, digest binary, bands array<bigint>")
+    return docs.mapInArrow(run, f"id {kind}, mark string, n_shingles bigint, digest binary, bands array<bigint>")
 
 
 def _sets_of(docs: DataFrame, size: int) -> DataFrame:
@@ -229,16 +235,21 @@ def near_duplicates(
     same answer; a row whose id is null joins the component of its text's
     equals and is not kept, unless it has none. Ids are integers.
     """
+    return _verdicts(docs, size, percent, id_col, text_col).drop("mark")
+
+
+def _verdicts(docs: DataFrame, size: int, percent: int, id_col: str, text_col: str) -> DataFrame:
+    """``near_duplicates`` with the ``mark`` of each row."""
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sketches = _sketches(texts, size).checkpoint()
+    sketches = _sketches(texts.select("id", _mark(F.col("id"), F.col("text")).alias("mark"), "text"), size).checkpoint()
 
-    # One document stands for all with the same set.
+    # One document stands for all with the same set. A row without an id can't, as links are between ids.
     classes = (
         sketches.where("digest is not null")
         .groupBy("digest")
-        .agg(F.min(F.struct("id", "n_shingles", "bands")).alias("best"))
-        .select("digest", F.col("best.id").alias("first"), "best.n_shingles", "best.bands")
+        .agg(F.min(F.when(F.col("id").isNotNull(), F.struct("id", "bands"))).alias("best"))
+        .select("digest", F.col("best.id").alias("first"), "best.bands")
     )
     keyed = classes.where("first is not null").select("first", F.explode("bands").alias("band"))
     heads = keyed.groupBy("band").agg(F.min("first").alias("a"), F.max("first").alias("last")).where("a < last")
@@ -263,18 +274,22 @@ def near_duplicates(
     )
     roots = components(_checked_links(parts, percent))
 
-    rows = sketches.select("id", "n_shingles", "digest")
+    rows = sketches.select("id", "mark", "n_shingles", "digest")
     found = rows.join(classes.select("digest", "first"), "digest", "left").join(
         roots.withColumnRenamed("node", "first"), "first", "left"
     )
     component = F.coalesce("root", "first", "id")
     return found.select(
-        F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept")
+        F.col("id").alias(id_col), "mark", "n_shingles", component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept")
     )
 
 
-def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """The documents with one of each near-duplicate group left, all columns kept."""
-    id_col = options.get("id_col", "doc_id")
-    gone = near_duplicates(docs, **options).where(~F.col("kept")).select(F.col(id_col).alias("_gone")).distinct()
-    return docs.join(gone, F.col(id_col).eqNullSafe(F.col("_gone")), "left_anti")
+    verdicts = _verdicts(docs, size, percent, id_col, text_col)
+    gone = verdicts.where(~F.col("kept")).select(F.col(id_col).alias("_gone"), F.col("mark").alias("_mark")).distinct()
+    id_ = F.col(id_col).cast("long")
+    same = id_.eqNullSafe(F.col("_gone")) & _mark(id_, F.col(text_col)).eqNullSafe(F.col("_mark"))
+    return docs.join(gone, same, "left_anti")

@@ -48,6 +48,18 @@ def test_near_duplicates_equal_comparing_all_pairs(spark, odd_docs, words):
     assert near_dedup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_rows_without_an_id_do_not_part_equal_or_similar_texts(spark, words):
+    text = " ".join(words[:100])
+    rows = [(None, text), (3, text), (4, text), (5, text + " more"), (None, "a text of its own"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_dedup.near_duplicates(docs).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in found) == [
+        (0, 0, True), (0, 0, True), (0, 3, False), (3, 3, True), (4, 3, False), (5, 3, False)
+    ]
+    left = near_dedup.drop_near_duplicates(docs).collect()
+    assert {tuple(r) for r in left} == {(3, text), (None, "a text of its own"), (None, None)} and len(left) == 3
+
+
 def test_linked_rows_span_each_component():
     sets = [np.arange(a, a + 100, dtype=np.uint64) for a in (0, 5, 10, 15, 500, 505, 900)]
     links = near_dedup.linked_rows(sets, 80)
