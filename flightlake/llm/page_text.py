@@ -39,6 +39,8 @@ _INLINE = frozenset(
     "strong sub sup time tt u var wbr br input source track picture audio video".split()
 )
 _EMPTY = frozenset("hr meta link base area col embed param".split())
+#: Elements without an end tag; none of them holds text, whatever its class.
+_VOID = _EMPTY | frozenset("br img input source track wbr".split())
 _OUTSIDE = frozenset("head nav header footer aside form button dialog menu".split())
 _OUTSIDE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments cookie cookies consent footer "
@@ -86,7 +88,7 @@ def parse(page: str) -> tuple[str, list[tuple[int, str]]]:
         tag = tag.lower()
         marks = () if closing or not attributes else _MARK.findall(attributes)
         words = {w for mark in marks for w in re.split(r"[^a-z]+", "".join(mark).lower())}
-        outside = not words.isdisjoint(_OUTSIDE_WORDS)
+        outside = tag not in _VOID and not words.isdisjoint(_OUTSIDE_WORDS)
         if tag in _INLINE and not outside and not (closing and stack[-1].label.partition(".")[0] == tag):
             if tag == "br":
                 text.append(" ")

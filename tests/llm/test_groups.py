@@ -163,6 +163,11 @@ def test_page_text_leaves_template_out(spark):
     assert [found[k] for k in (90, 91, 92, 93)] == ["bare <text", "", "", "no markup"]
 
 
+def test_text_after_a_marked_image_is_kept():
+    body = "<img class='header-image' src=a><p>One<br class=ad>two</p><input id=share><p>Three</p>"
+    assert [text for _, text in page_text.parse(_page(1, body))[1]] == ["Title 1", "One two", "Three", "Printed by us"]
+
+
 def test_tree_matching_aligns_by_order_and_label():
     a = page_text.read_tree("(body(nav()div()p()))")
     b = page_text.read_tree("(body(div()h1()p()))")
