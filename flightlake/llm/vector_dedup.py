@@ -9,16 +9,18 @@ precision against every vector of the visited cells.
 
 Cells with the same first codeword form a shelf. A query travels once to each
 shelf that it visits, and shelves with many vectors are cut into parts, so no
-task holds more than ``PART_ROWS`` stored vectors.
+task holds more than ``PART_ROWS`` stored vectors. Vectors of each length have
+codebooks and shelves of their own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -108,18 +110,42 @@ def _vectors(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def _shelved(classes: DataFrame, index: MultiIndex, n_parts: dict[int, int]) -> DataFrame:
-    """Each vector once as stored and once per part of each shelf that it visits."""
-    shared = classes.sparkSession.sparkContext.broadcast((index, n_parts))
+def _by_length(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Up to 1000 rows at a time whose vectors, in the last column, have one length."""
+    for start in range(0, batch.num_rows, 1000):
+        rows = batch.slice(start, 1000)
+        lengths = pc.list_value_length(rows.column(rows.num_columns - 1))
+        for length in lengths.unique():
+            yield rows.filter(pc.equal(lengths, length))
+
+
+def _index_of(classes: DataFrame, length: int, n_vectors: int, cosine: float, sample_rows: int) -> MultiIndex:
+    """The index for the vectors of one length; a few share a single cell and are all compared."""
+    if n_vectors < 256:
+        return MultiIndex(np.zeros((1, length // 2)), np.zeros((1, length - length // 2)), 1)
+    own = classes.where(F.size("vector") == length)
+    every = max(1, n_vectors // sample_rows)
+    sample = own.where(F.pmod(F.xxhash64("first"), F.lit(every)) == 0).select("vector").collect()
+    sample = sample or own.select("vector").limit(1000).collect()
+    return fit_index(np.array([row.vector for row in sample], np.float64), n_vectors, cosine)
+
+
+def _shelved(classes: DataFrame, indexes: dict[int, tuple[int, MultiIndex]], n_parts: dict[int, int]) -> DataFrame:
+    """Each vector once as stored and once per part of each shelf that it visits.
+
+    ``indexes`` has the number of the first shelf and the index for each length.
+    """
+    shared = classes.sparkSession.sparkContext.broadcast((indexes, n_parts))
     names = ["shelf", "part", "is_query", "id", "copies", "cells", "unit"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, n_parts = shared.value
+        indexes, n_parts = shared.value
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                rows = batch.slice(start, 1000)
+            for rows in _by_length(batch):
                 units = _units(_vectors(rows.column(2)))
+                first_shelf, index = indexes[units.shape[1]]
                 cells1, cells2 = index.nearest_cells(units, index.visits)
+                cells1 = cells1 + first_shelf
                 out: list[list] = [[] for _ in names]
                 picked = []
                 for k, (id_, copies) in enumerate(zip(rows.column(0).to_pylist(), rows.column(1).to_pylist())):
@@ -216,39 +242,39 @@ def vector_duplicates(
 ) -> DataFrame:
     """Per vector: ``n_links``, ``component_id`` and ``kept``.
 
-    Vectors are linked if found and their cosine is at least ``cosine``.
+    Vectors of one length are linked if found and their cosine is at least ``cosine``.
     ``n_links`` counts the other vectors linked directly, ``component_id`` is
     the smallest id reachable over links, and that vector is kept. Equal
     vectors are searched once and count as many. A vector that is null, empty
-    or zero, holds a null or non-finite component, or differs in length from
-    the longest ones is linked with nothing. Ids are integers; rows with a
-    null id are not searched. The codebooks are fitted on about
-    ``sample_rows`` vectors, chosen by a hash of the id.
+    or zero, or holds a null or non-finite component is linked with nothing.
+    Ids are integers; rows with a null id are not searched. The codebooks are
+    fitted on about ``sample_rows`` vectors of each length, chosen by a hash of
+    the id.
     """
     checkpoint_root(vectors.sparkSession)
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = rows.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
-    width = usable.agg(F.max(F.size("vector"))).first()[0]
-    usable = usable.where(F.size("vector") == F.lit(width))
     classes = usable.groupBy("vector").agg(F.min("id").alias("first"), F.count("id").alias("copies")).checkpoint()
-    n_vectors = classes.count()
+    lengths = classes.groupBy(F.size("vector").alias("length")).count().collect()  # one row per length
     none = rows.select(
         F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"),
         F.lit(True).alias("kept"),
     )
-    if not n_vectors:
+    if not lengths:
         return none
-    every = max(1, n_vectors // sample_rows)
-    sample = classes.where(F.pmod(F.xxhash64("first"), F.lit(every)) == 0).select("vector").collect()
-    sample = sample or classes.select("vector").limit(1000).collect()
-    index = fit_index(np.array([row.vector for row in sample], np.float64), n_vectors, cosine)
-
-    everything = {shelf: 1 for shelf in range(len(index.first))}
-    stored = _shelved(classes, MultiIndex(index.first, index.second, 1), {}).where("not is_query")
+    indexes, n_shelves = {}, 0
+    for length, n_vectors in lengths:
+        index = _index_of(classes, length, n_vectors, cosine, sample_rows)
+        indexes[length] = n_shelves, index
+        n_shelves += len(index.first)
+
+    everything = {shelf: 1 for shelf in range(n_shelves)}
+    homes = {length: (shelf, replace(index, visits=1)) for length, (shelf, index) in indexes.items()}
+    stored = _shelved(classes, homes, {}).where("not is_query")
     sizes = stored.groupBy("shelf").count().collect()  # one row per codeword
     n_parts = {**everything, **{row.shelf: -(-row["count"] // PART_ROWS) for row in sizes}}
-    found = _found(_shelved(classes, index, n_parts), cosine).checkpoint()
+    found = _found(_shelved(classes, indexes, n_parts), cosine).checkpoint()
 
     counts = found.groupBy(F.col("a").alias("first")).agg((F.sum("n") - 1).alias("n_links"))
     roots = components(found.where("b is not null").select("a", "b")).withColumnRenamed("node", "first")

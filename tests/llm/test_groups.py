@@ -196,3 +196,12 @@ def test_vector_duplicates_equal_comparing_all_pairs(spark):
     assert all(links[k] == 0 for k in range(2000, 2005))
 
 
+def test_vectors_are_compared_within_each_length(spark):
+    rng = np.random.default_rng(5)
+    many, few = rng.standard_normal((300, 16)), np.eye(3)[:2]
+    vectors = [*many, *(2 * many), rng.standard_normal(17), *few, *(2 * few), np.ones(1)]
+    table = [(k, vector.tolist()) for k, vector in enumerate(vectors)]
+    found = vector_dedup.vector_duplicates(spark.createDataFrame(table, "vec_id long, embedding array<double>")).collect()
+    kept = {r.vec_id: (r.component_id, r.kept) for r in found}
+    assert all(kept[k] == (k % 300, k < 300) for k in range(600))
+    assert kept[600] == (600, True) and kept[603] == (601, False) and kept[604] == (602, False) and kept[605] == (605, True)
