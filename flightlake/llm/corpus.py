@@ -10,9 +10,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightlake.llm import (
-    byte_pairs, language_id, mixing, near_dedup, page_text, passage_dedup, quality, token_counts, toxicity, vector_dedup,
+    byte_pairs, exact_dedup, language_id, mixing, near_dedup, page_text, passage_dedup, quality, token_counts, toxicity, vector_dedup,
 )
 from flightlake.sources.tables import table_path
 
@@ -76,3 +77,10 @@ def near_duplicates(spark: SparkSession, warehouse: str) -> DataFrame:
 def vector_duplicates(spark: SparkSession, warehouse: str) -> DataFrame:
     """Groups of embeddings with a cosine of at least 0.95."""
     return vector_dedup.vector_duplicates(_table(spark, warehouse, "embeddings"))
+
+
+def exact_duplicates(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Groups of documents with the same text but for the case of A-Z, with a digest of each text."""
+    digest = F.sha2(exact_dedup.normalised(F.col("text")).cast("binary"), 256)
+    docs = _table(spark, warehouse, "documents").select("doc_id", "text", digest.alias("text_sha256"))
+    return exact_dedup.exact_duplicates(docs, keep=["text_sha256"])
