@@ -1,4 +1,4 @@
-"""What aircraft and operators did: states per minute, take-offs and landings, flight numbers, coverage."""
+"""What aircraft and operators did: states per minute, take-offs, landings and go-arounds, flight numbers, coverage."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flightlake.config import HOME_RECEIVER, Receiver
 from flightlake.functions.geo import haversine_nm, initial_bearing_deg
 from flightlake.functions.keys import with_aircraft
-from flightlake.functions.times import epoch_bucket, seconds_between
+from flightlake.functions.times import epoch_bucket, micros, seconds_between
 from flightlake.operators.ordered import ordered_scan, previous_row
 from flightlake.operators.quality import generated_utc
 from flightlake.operators.sessions import BUCKET_SECONDS, is_jump, position_steps
@@ -55,6 +55,24 @@ def state_vectors(squitters: DataFrame, carry_minutes: int = 4) -> DataFrame:
     )
 
 
+def with_latest_position(events: DataFrame, rows: DataFrame, lookback_seconds: int = 300) -> DataFrame:
+    """Adds ``_at``: the aircraft's latest position in the ``lookback_seconds`` up to each ``event_time``."""
+    # A position at most one bucket old lies in the event's own bucket or the one before.
+    bucket = epoch_bucket(F.col("event_time"), lookback_seconds)
+    wanted = events.select("aircraft", "event_time", F.explode(F.array(bucket, bucket - 1)).alias("_bucket"))
+    points = rows.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
+        "aircraft", "t", "lat", "lon", epoch_bucket(F.col("t"), lookback_seconds).alias("_bucket")
+    )
+    age = seconds_between(F.col("event_time"), F.col("t"))
+    latest = (
+        wanted.join(points, ["aircraft", "_bucket"])
+        .where((age >= 0) & (age <= lookback_seconds))
+        .groupBy("aircraft", "event_time")
+        .agg(F.max(F.struct("t", "lat", "lon")).alias("_at"))
+    )
+    return events.join(latest, ["aircraft", "event_time"], "left")
+
+
 def takeoffs_landings(squitters: DataFrame, lookback_seconds: int = 300) -> DataFrame:
     """Changes between ground and air at most 30 minutes apart, with the aircraft's latest position."""
     rows = with_aircraft(squitters).withColumn("t", generated_utc()).where(F.col("t").isNotNull())
@@ -73,21 +91,40 @@ def takeoffs_landings(squitters: DataFrame, lookback_seconds: int = 300) -> Data
         F.when(F.col("ground"), "landing").otherwise("takeoff").alias("movement"),
         F.col("_prev.t").alias("before_time"),
     )
-    # A position at most one bucket old lies in the event's own bucket or the one before.
-    bucket = epoch_bucket(F.col("event_time"), lookback_seconds)
-    wanted = events.select("aircraft", "event_time", F.explode(F.array(bucket, bucket - 1)).alias("_bucket"))
-    points = rows.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
-        "aircraft", "t", "lat", "lon", epoch_bucket(F.col("t"), lookback_seconds).alias("_bucket")
+    return with_latest_position(events, rows, lookback_seconds).select(
+        F.col("aircraft").alias("hex_ident"), "event_time", "movement", "before_time", "_at.lat", "_at.lon"
     )
-    age = seconds_between(F.col("event_time"), F.col("t"))
-    latest = (
-        wanted.join(points, ["aircraft", "_bucket"])
-        .where((age >= 0) & (age <= lookback_seconds))
-        .groupBy("aircraft", "event_time")
-        .agg(F.max(F.struct("t", "lat", "lon")).alias("_at"))
+
+
+def go_arounds(squitters: DataFrame, below_feet: int = 2500, rise_feet: int = 1000, minutes: int = 10) -> DataFrame:
+    """Lowest points of approaches that were broken off: down low, then up again without touching the ground.
+
+    The aircraft came down by ``rise_feet`` in the ``minutes`` before and climbed as
+    much in the ``minutes`` after. Each hour of an aircraft is searched on its own,
+    with the minutes around it, so its whole history is never sorted in one task.
+    """
+    reach = minutes * 60
+    rows = with_aircraft(squitters).withColumn("t", generated_utc()).where(F.col("t").isNotNull())
+    instants = rows.groupBy("aircraft", "t").agg(F.min("altitude").alias("low"), F.max(F.col("is_on_ground") != 0).alias("ground"))
+    at = micros(F.col("t"))
+    hours = F.array_distinct(F.array(*(F.floor((at + s * 1_000_000) / F.lit(BUCKET_SECONDS * 1_000_000)) for s in (-reach, 0, reach))))
+    spread = instants.withColumns({"us": at, "own": epoch_bucket(F.col("t"), BUCKET_SECONDS)}).withColumn("hour", F.explode(hours))
+
+    in_order = Window.partitionBy("aircraft", "hour").orderBy("us")
+    before, after = in_order.rangeBetween(-reach * 1_000_000, -1), in_order.rangeBetween(1, reach * 1_000_000)
+    around = in_order.rangeBetween(-reach * 1_000_000, reach * 1_000_000)
+    scanned = spread.withColumns({
+        "low_before": F.min("low").over(before), "high_before": F.max("low").over(before),
+        "low_after": F.min("low").over(after), "high_after": F.max("low").over(after), "touched": F.max("ground").over(around),
+    })
+    turned = (
+        (F.col("low") <= below_feet) & (F.col("low_before") > F.col("low")) & (F.col("low_after") >= F.col("low"))
+        & (F.col("high_before") >= F.col("low") + rise_feet) & (F.col("high_after") >= F.col("low") + rise_feet)
+        & ~F.coalesce("touched", F.lit(False))
     )
-    return events.join(latest, ["aircraft", "event_time"], "left").select(
-        F.col("aircraft").alias("hex_ident"), "event_time", "movement", "before_time", "_at.lat", "_at.lon"
+    events = scanned.where((F.col("hour") == F.col("own")) & turned).select("aircraft", F.col("t").alias("event_time"), F.col("low").alias("low_altitude"))
+    return with_latest_position(events, rows).select(
+        F.col("aircraft").alias("hex_ident"), "event_time", "low_altitude", "_at.lat", "_at.lon"
     )
 
 
@@ -175,6 +212,22 @@ SELECT e.a AS hex_ident, e.t AS event_time, CASE WHEN ground THEN 'landing' ELSE
 FROM e LEFT JOIN p ON p.a = e.a AND p.t = e.t
 """
 
+GO_AROUNDS_SQL = """
+WITH r AS (SELECT upper(hex_ident) AS a, generated_date + CAST(generated_time AS TIME) + INTERVAL 5 HOUR AS t,
+                  altitude, is_on_ground, lat, lon FROM squitters WHERE hex_ident <> ''),
+     i AS (SELECT a, t, min(altitude) AS low, coalesce(bool_or(is_on_ground <> 0), false) AS ground FROM r GROUP BY 1, 2),
+     e AS (SELECT e.a, e.t, e.low FROM i AS e JOIN i AS o ON o.a = e.a AND o.t BETWEEN e.t - INTERVAL 10 MINUTE AND e.t + INTERVAL 10 MINUTE
+           WHERE e.low <= 2500 GROUP BY 1, 2, 3
+           HAVING NOT bool_or(o.ground) AND min(o.low) = e.low
+              AND coalesce(bool_and(o.low > e.low) FILTER (o.t < e.t AND o.low IS NOT NULL), true)
+              AND max(o.low) FILTER (o.t < e.t) >= e.low + 1000 AND max(o.low) FILTER (o.t > e.t) >= e.low + 1000),
+     p AS (SELECT e.a, e.t, max({'t': r.t, 'lat': lat, 'lon': lon}) AS place
+           FROM e JOIN r ON r.a = e.a AND r.t BETWEEN e.t - INTERVAL 5 MINUTE AND e.t
+           WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY 1, 2)
+SELECT e.a AS hex_ident, e.t AS event_time, low AS low_altitude, place.lat AS lat, place.lon AS lon
+FROM e LEFT JOIN p ON p.a = e.a AND p.t = e.t
+"""
+
 CALLSIGN_FLIGHT_NUMBERS_SQL = r"""
 WITH c AS (SELECT CAST(parsed_time AS DATE) AS day, upper(trim(callsign)) AS c FROM squitters)
 SELECT day, c[1:3] AS operator, count(DISTINCT c[4:]) AS flights, list_sort(list(DISTINCT c[4:])) AS flight_numbers,
