@@ -202,9 +202,9 @@ def flight_log_summary(squitters: DataFrame, flight_log: DataFrame) -> DataFrame
     """Per flight-log entry: messages during it, their span, top altitude and range."""
     flights = by_day(_log_bounds(flight_log), squitters)
     s = squitters.where(F.col("n_num").isNotNull()).select(
-        "n_num", "parsed_time", "altitude", "distance_nm"
+        "n_num", "parsed_time", "ingest_date", "altitude", "distance_nm"
     )
-    pairs = s.join(flights, during_flight(F.col("n_num"), F.col("parsed_time")))
+    pairs = s.join(flights, during_flight(F.col("n_num"), F.col("parsed_time"), F.col("ingest_date")))
     per_flight = pairs.groupBy("log_id").agg(
         F.count(F.lit(1)).alias("messages"),
         F.min("parsed_time").alias("first_message"),

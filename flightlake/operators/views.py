@@ -45,11 +45,10 @@ def by_day(flight_log: DataFrame, squitters: DataFrame) -> DataFrame:
     """Closed logged flights with a tail, one row per ``_day`` that they touch.
 
     Days are limited to those on which messages arrived, so an end time typed
-    centuries ahead does not multiply the row.
+    centuries ahead does not multiply the row. The days come from ``ingest_date``,
+    which stored tables are partitioned by, so no message is read for them.
     """
-    heard = squitters.agg(
-        F.to_date(F.min("parsed_time")).alias("_from"), F.to_date(F.max("parsed_time")).alias("_to")
-    )
+    heard = squitters.agg(F.min("ingest_date").alias("_from"), F.max("ingest_date").alias("_to"))
     # One row: the span of the stored messages.
     closed = flight_log.where(F.col("n_num_log").isNotNull() & (F.col("start_time") < F.col("end_time")))
     first = F.greatest(F.to_date("start_time"), F.col("_from"))
@@ -58,11 +57,11 @@ def by_day(flight_log: DataFrame, squitters: DataFrame) -> DataFrame:
     return spans.withColumn("_day", F.explode(F.sequence(first, last))).drop("_from", "_to")
 
 
-def during_flight(tail: Column, time: Column) -> Column:
-    """Whether a message was sent during a flight of :func:`by_day`; both bounds are exclusive."""
+def during_flight(tail: Column, time: Column, day: Column) -> Column:
+    """Whether a message of the given day was sent during a flight of :func:`by_day`; both bounds are exclusive."""
     return (
         (tail == F.col("n_num_log"))
-        & (F.to_date(time) == F.col("_day"))
+        & (day == F.col("_day"))
         & (time > F.col("start_time"))
         & (time < F.col("end_time"))
     )
@@ -77,7 +76,7 @@ def log_view(squitters: DataFrame, flight_log: DataFrame) -> DataFrame:
     """
     flights = by_day(flight_log.select("n_num_log", "start_time", "end_time"), squitters).alias("f")
     s = squitters.where(F.col("n_num").isNotNull()).alias("s")
-    joined = s.join(flights, during_flight(F.col("s.n_num"), F.col("s.parsed_time")))
+    joined = s.join(flights, during_flight(F.col("s.n_num"), F.col("s.parsed_time"), F.col("s.ingest_date")))
     return joined.select(*[F.col(f"s.{c}") for c in MESSAGE_VIEW_COLUMNS]).orderBy(
         F.col("parsed_time").asc_nulls_last()
     )

@@ -20,7 +20,9 @@ from flightlake.sources.tables import table_path
 PUBLISHED_TABLES = ("squitters", "flight_log", "plane_tracker")
 
 # Spark SQL of the five views; each returns what the function of the same
-# name in flightlake.operators.views returns.
+# name in flightlake.operators.views returns. In log_view, flights are cut into the
+# days that they touch, so a message meets only flights of its own tail and day,
+# and only those days' partitions are read.
 VIEW_SQL = {
     "callsigns": """
         SELECT callsign, hex_ident, n_num, to_date(parsed_time) AS date_seen,
@@ -34,8 +36,13 @@ VIEW_SQL = {
         SELECT s.hex_ident, s.n_num, s.altitude, s.ground_speed, s.track, s.lat, s.lon,
                s.distance_nm, s.vertical_rate, s.squawk, s.emergency, s.spi, s.is_on_ground,
                s.generated_date, s.generated_time, s.parsed_time
-        FROM {db}.squitters s JOIN {db}.flight_log f
-          ON s.n_num = f.n_num_log AND s.parsed_time > f.start_time AND s.parsed_time < f.end_time
+        FROM {db}.squitters s JOIN
+             (SELECT n_num_log, start_time, end_time, explode(sequence(first, last)) AS day
+              FROM (SELECT *, greatest(to_date(start_time), (SELECT min(ingest_date) FROM {db}.squitters)) AS first,
+                           least(to_date(end_time), (SELECT max(ingest_date) FROM {db}.squitters)) AS last
+                    FROM {db}.flight_log WHERE start_time < end_time) WHERE first <= last) f
+          ON s.n_num = f.n_num_log AND s.ingest_date = f.day
+             AND s.parsed_time > f.start_time AND s.parsed_time < f.end_time
         ORDER BY s.parsed_time""",
     "most_seen": """
         SELECT n_num, count(DISTINCT generated_date) AS count
