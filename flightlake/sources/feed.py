@@ -1,30 +1,49 @@
 """Readers for raw landed SBS-1 text files (the receiver's wire format).
 
 Each landed file is one rotation of the receiver's port output, one message
-per line. A file is read whole (``wholetext``), split on ``\\n`` only (a lone
-``\\r`` inside a field is data, not a line break) and exploded with its
-position, so every line keeps its 1-based line number without a sort or a
-shuffle. The arrival time of a line is the file's modification time,
-converted to UTC wall clock; collectors that know per-line arrival times
-should land the ``feed_lines`` Parquet layout instead.
-
-Files are bounded by the rotation interval (minutes of traffic), so reading
-one file per task stays small; many files give the parallelism.
+per line. Lines end with ``\\n`` only; a lone ``\\r`` inside a field is data. The
+arrival time of a line is the file's modification time, converted to UTC wall
+clock; collectors that know per-line arrival times should land the
+``feed_lines`` Parquet layout instead.
+
+A batch read splits large files over several tasks. Line numbers come from the
+lines' places in their split and the number of lines in earlier splits, so
+nothing is sorted or shuffled. The stream reads each file whole, in one task:
+what lands continuously is rotated every few minutes and stays small.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def _lines(files: DataFrame) -> DataFrame:
-    arrived = F.convert_timezone(
-        F.current_timezone(), F.lit("UTC"), F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+def _arrived() -> Column:
+    modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), modified)
+
+
+def read_feed_text(spark: SparkSession, path: str) -> DataFrame:
+    """Landed text files as feed lines (source_file, line_no, received_at, line)."""
+    # The id counts the lines of a task in the order they are read.
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("source_file"), F.col("_metadata.file_block_start").alias("split"),
+        _arrived().alias("received_at"), F.col("value").alias("line"), F.monotonically_increasing_id().alias("id"),
     )
+    splits = lines.groupBy("source_file", "split").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("source_file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n")
+    # One row per split of the files, which is 128 MB of text by default.
+    numbered = lines.join(F.broadcast(splits), ["source_file", "split"])
+    line_no = F.col("id") - F.col("first") + F.col("before") + 1
+    return numbered.select("source_file", line_no.cast("int").alias("line_no"), "received_at", "line")
+
+
+def _lines(files: DataFrame) -> DataFrame:
+    """The lines of files that were read whole."""
     exploded = files.select(
         F.col("_metadata.file_path").alias("source_file"),
-        arrived.alias("received_at"),
+        _arrived().alias("received_at"),
         F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "line"),
         F.size(F.split(F.col("value"), "\n", -1)).alias("_n"),
     )
@@ -33,11 +52,6 @@ def _lines(files: DataFrame) -> DataFrame:
     return kept.select("source_file", (F.col("pos") + 1).cast("int").alias("line_no"), "received_at", "line")
 
 
-def read_feed_text(spark: SparkSession, path: str) -> DataFrame:
-    """Landed text files as feed lines (source_file, line_no, received_at, line)."""
-    return _lines(spark.read.text(path, wholetext=True))
-
-
 def read_feed_text_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Newly landed text files as a stream of feed lines."""
     reader = spark.readStream.schema("value string")

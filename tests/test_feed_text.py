@@ -31,3 +31,20 @@ def test_text_files_keep_line_numbers(spark, scratch):
     assert (counts.lines_read, counts.rows_added, counts.rows_rejected) == (4, 3, 1)
     stored = {r.transmission_type: r for r in ingest.stored_rows(feed).collect()}
     assert stored[1].hex_ident == "A0A6D4" and stored[1].n_num is not None
+
+
+def test_a_large_file_is_read_by_several_tasks(spark, scratch):
+    """Made-up lines of many lengths, some blank, with a carriage return inside."""
+    files = {f"feed-{k}.txt": [f"{i}\r{'x' * (i * 7 % 90)}" if i % 11 else "" for i in range(4000 * k)] for k in (1, 3)}
+    for name, lines in files.items():
+        with open(os.path.join(scratch, name), "w", newline="") as out:
+            out.write("\n".join(lines) + "\n" * (name == "feed-1.txt"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        feed = read_feed_text(spark, scratch)
+        assert feed.rdd.getNumPartitions() > 10
+        found = {(os.path.basename(r.source_file), r.line_no): r.line for r in feed.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found == {(name, k): line for name, lines in files.items() for k, line in enumerate(lines, 1)}
