@@ -6,6 +6,8 @@ arrival time of a line is the file's modification time, converted to UTC wall
 clock; collectors that know per-line arrival times should land the
 ``feed_lines`` Parquet layout instead.
 
+Files may lie in folders, such as one per day.
+
 A batch read splits large files over several tasks. Line numbers come from the
 lines' places in their split and the number of lines in earlier splits, so
 nothing is sorted or shuffled. The stream reads each file whole, in one task:
@@ -26,7 +28,7 @@ def _arrived() -> Column:
 def read_feed_text(spark: SparkSession, path: str) -> DataFrame:
     """Landed text files as feed lines (source_file, line_no, received_at, line)."""
     # The id counts the lines of a task in the order they are read.
-    lines = spark.read.text(path, lineSep="\n").select(
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("source_file"), F.col("_metadata.file_block_start").alias("split"),
         _arrived().alias("received_at"), F.col("value").alias("line"), F.monotonically_increasing_id().alias("id"),
     )
@@ -54,7 +56,7 @@ def _lines(files: DataFrame) -> DataFrame:
 
 def read_feed_text_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Newly landed text files as a stream of feed lines."""
-    reader = spark.readStream.schema("value string")
+    reader = spark.readStream.schema("value string").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return _lines(reader.text(path, wholetext=True))
