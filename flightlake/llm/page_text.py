@@ -7,13 +7,14 @@ simple tree matching into one wrapper. A wrapper node whose text is the same on
 all pages is template; the nodes whose text varies are content slots.
 
 Some template parts vary as well: menus, adverts, footers. They are told by
-their element or by the words of their class, id and role.
+their element, or by a class, id or role that as a whole names such a part.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -23,30 +24,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlake.llm.blocks import text_blocks
+from flightlake.session import checkpoint_root
 
-#: A node counts as constant only after this many pages.
-MIN_PAGES = 8
+#: A node is template if its text is the same on so many different pages.
+MIN_PAGES = 3
 
+#: Elements nested deeper share one node of the tree; their text is kept.
+MAX_DEPTH = 60
+
+#: Distinct layouts with template nodes that are sent to every task; more of them are joined by key.
+BROADCAST_LAYOUTS = 1_000_000
+
+# A quote opens a value only after an equals sign; elsewhere it is a character like any other.
+_ATTRIBUTES = r"""(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+"""
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b.*?(?:</\1\s*>|\Z)"
-    r"|<!\[CDATA\[|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|title)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+    rf"|<!\[CDATA\[|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)({_ATTRIBUTES})>"
+    r"|</?[a-zA-Z][^<>]*\Z",  # a tag cut off at the end of the page
     re.S | re.I,
 )
-_MARK = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_MARK = re.compile(r"""(?<![^\s"'/])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
     "strong sub sup time tt u var wbr br input source track picture audio video".split()
 )
-_EMPTY = frozenset("hr meta link base area col embed param".split())
-#: Elements without an end tag; none of them holds text, whatever its class.
-_VOID = _EMPTY | frozenset("br img input source track wbr".split())
+_VOID = frozenset("hr meta link base area col embed param br img input source track wbr".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _OUTSIDE = frozenset("head nav header footer aside form button dialog menu".split())
+#: Elements that hold the article or name a part of it, whatever they are called.
+_INSIDE = frozenset("html body main article".split()) | _HEADINGS
 _OUTSIDE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments cookie cookies consent footer "
     "header masthead menu modal nav navbar navigation newsletter notice notices popup promo promotion related share "
     "sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that say where or how large a part is, not what it holds.
+_PLACE_WORDS = frozenset(
+    "area bar block bottom box column container footer global group inner left links list lower main outer page panel "
+    "posts primary right secondary section site slot top unit upper wrap wrapper".split()
+)
 #: A start tag that ends an open element of these kinds, up to the nearest other container.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
          "option": {"option"}}
@@ -60,23 +77,40 @@ class _Node:
         self.label, self.outside, self.children, self.number = label, outside, {}, 0
 
 
+def names_outside(name: str) -> bool:
+    """Whether a class, id or role as a whole names a part outside the article.
+
+    ``ad-box`` and ``site_header`` do; ``no-sidebar``, ``tag-ads`` and ``related-work`` say something else.
+    """
+    words = re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower())
+    return not _OUTSIDE_WORDS.isdisjoint(words) and all(w in _OUTSIDE_WORDS or w in _PLACE_WORDS for w in words)
+
+
 def parse(page: str) -> tuple[str, list[tuple[int, str]]]:
     """The tree of a page as text, and its text blocks ``(node, text)`` in page order.
 
-    The tree is written as ``label(children)``; nodes are numbered in that
-    order. Parts outside the main text are left out of both.
+    The tree is written as ``label(children)``; nodes are numbered in that order.
+    A label is the element with its classes, but for classes with digits, which
+    tend to name one page. Parts outside the main text are left out of both.
     """
     root = _Node("", False)
-    stack = [root]
+    stack = [("", root)]
+    still_open: Counter[str] = Counter()
     blocks: list[tuple[_Node, str]] = []
     text: list[str] = []
 
     def end_block() -> None:
         if text:
-            if not stack[-1].outside and (joined := _SPACE.sub(" ", html.unescape("".join(text))).strip()):
-                blocks.append((stack[-1], joined))
+            node = stack[-1][1]
+            if not node.outside and (joined := _SPACE.sub(" ", html.unescape("".join(text))).strip()):
+                blocks.append((node, joined))
             text.clear()
 
+    def close() -> str:
+        tag = stack.pop()[0]
+        still_open[tag] -= 1
+        return tag
+
     at = 0
     for found in _TOKEN.finditer(page):
         if found.start() > at:
@@ -86,33 +120,35 @@ def parse(page: str) -> tuple[str, list[tuple[int, str]]]:
         if tag is None:
             continue
         tag = tag.lower()
-        marks = () if closing or not attributes else _MARK.findall(attributes)
-        words = {w for mark in marks for w in re.split(r"[^a-z]+", "".join(mark).lower())}
-        outside = tag not in _VOID and not words.isdisjoint(_OUTSIDE_WORDS)
-        if tag in _INLINE and not outside and not (closing and stack[-1].label.partition(".")[0] == tag):
+        if tag in _INLINE:
             if tag == "br":
                 text.append(" ")
             continue
         end_block()
-        open_tags = [node.label.partition(".")[0] for node in stack]
         if closing:
-            if tag in open_tags:
-                del stack[len(open_tags) - 1 - open_tags[::-1].index(tag) :]
+            while still_open[tag] and close() != tag:
+                pass
             continue
-        if tag in _EMPTY:
+        if tag in _VOID:
             continue
-        if open_tags[-1] in ("p", "h1", "h2", "h3", "h4", "h5", "h6") and tag not in _INLINE:
-            stack.pop()
+        if stack[-1][0] == "p" or stack[-1][0] in _HEADINGS:
+            close()
         elif tag in _ENDS:
-            while open_tags[-1] in _ENDS[tag]:
-                stack.pop()
-                open_tags.pop()
-        parent = stack[-1]
-        label = ".".join([tag, *sorted(words - {""})])
-        node = parent.children.get(label)
+            while stack[-1][0] in _ENDS[tag]:
+                close()
+        marks = [(kind.lower(), name) for kind, *values in _MARK.findall(attributes) for name in "".join(values).split()]
+        parent = stack[-1][1]
+        outside = tag in _OUTSIDE or (tag not in _INSIDE and any(names_outside(name) for _, name in marks))
+        classes = sorted({name for kind, name in marks if kind == "class" and re.fullmatch(r"[A-Za-z_-]+", name)})
+        label = ".".join([tag, *classes])
+        if len(stack) > MAX_DEPTH and not outside:
+            node = parent
+        else:
+            node = parent.children.get((label, outside))
         if node is None:
-            node = parent.children[label] = _Node(label, parent.outside or outside or tag in _OUTSIDE)
-        stack.append(node)
+            node = parent.children[label, outside] = _Node(label, parent.outside or outside)
+        stack.append((tag, node))
+        still_open[tag] += 1
     if page[at:]:
         text.append(page[at:])
     end_block()
@@ -120,10 +156,10 @@ def parse(page: str) -> tuple[str, list[tuple[int, str]]]:
     parts: list[str] = []
     count = 0
 
-    def write(node: _Node) -> None:
+    def write(node: _Node) -> None:  # at most MAX_DEPTH deep, as nothing outside is written
         nonlocal count
         node.number, count = count, count + 1
-        parts.append(node.label + "(")
+        parts.append(re.sub(r"[()]", "", node.label) + "(")
         for child in node.children.values():
             if not child.outside:
                 write(child)
@@ -259,13 +295,17 @@ def page_texts(
         run,
         f"{kinds}, tree string, blocks array<struct<node:int,text:string>>, digests array<struct<node:int,digest:bigint>>",
     )
+    # Copies of a page are one page. Pages are read again for their texts, which takes less than storing them.
+    different = parsed.where("host <> ''").groupBy("host", "tree", F.xxhash64("digests").alias("page")).agg(F.first("digests").alias("digests"))
     layouts = (
-        parsed.where("host <> ''")
-        .select("host", "tree", F.inline("digests"))
+        different.select("host", "tree", F.inline("digests"))
         .groupBy("host", "tree", "node")
         .agg(F.min("digest").alias("low"), F.max("digest").alias("high"), F.count(F.lit(1)).alias("pages"))
     )
-    templates = layouts.groupBy("host").applyInPandas(induce_wrapper, "host string, tree string, template array<int>")
+    checkpoint_root(pages.sparkSession)
+    templates = layouts.groupBy("host").applyInPandas(induce_wrapper, "host string, tree string, template array<int>").checkpoint()
+    if templates.count() <= BROADCAST_LAYOUTS:
+        templates = F.broadcast(templates)
     content = F.filter("blocks", lambda block: ~F.array_contains(F.coalesce("template", F.array().cast("array<int>")), block["node"]))
     text = F.array_join(F.transform(content, lambda block: block["text"]), "\n")
     return (

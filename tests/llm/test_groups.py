@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
 import numpy as np
@@ -175,6 +176,56 @@ def test_tree_matching_aligns_by_order_and_label():
     assert size == 4 and [x[0] for x, _ in sorted(pairs, key=lambda pair: pair[0][1])] == ["", "body", "div", "p"]
 
 
+def _blocks(page: str) -> list[str]:
+    return [text for _, text in page_text.parse(page)[1]]
+
+
+def test_only_whole_names_put_a_part_outside():
+    assert _blocks('<body class="post no-sidebar"><p>Art') == ["Art"]
+    assert _blocks('<article class="post category-social tag-ads"><h2 id="related-work">Work</h2><p>Art') == ["Work", "Art"]
+    assert _blocks('<p>See <a class="related-link">this story</a> for more') == ["See this story for more"]
+    assert _blocks('<div class="big siteHeader">a</div><div id=comments><p>b</div><p class="ad_box">c<p>Art') == ["Art"]
+
+
+def test_unusual_markup_loses_no_text():
+    assert _blocks("<svg-icon></svg-icon><p>One</p><select-menu></select-menu><p>Two</p><svg><text>x</text></svg>") == ["One", "Two"]
+    assert _blocks("<p data-a=it's>One</p><p title='a > b'>it's</p><p>cut<div class=") == ["One", "it's", "cut"]
+    deep = 3000
+    assert _blocks("<div>" * deep + "deep" + "</div>" * deep + "<p>after") == ["deep", "after"]
+
+
+def test_a_notice_on_a_few_pages_is_template(spark):
+    pages = [(k, "http://small.example/", _page(k, f"<p>Text {k}")) for k in (0, 1, 2, 2, 2)]
+    pages += [(k, "http://two.example/", _page(k, f"<p>Text {k}")) for k in (5, 6, 6)]  # copies say nothing
+    found = {r.page_id: r.text for r in page_text.page_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert [found[k] for k in (0, 1, 2)] == [f"Title {k}\nText {k}" for k in range(3)]
+    assert [found[k] for k in (5, 6)] == [f"Title {k}\nText {k}\nPrinted by us" for k in (5, 6)]
+
+
+def _largest_match(a: list, b: list) -> int:
+    """Tries all ways to pair the children in order."""
+    if a[0] != b[0]:
+        return 0
+    most = 0
+    for n in range(min(len(a[2]), len(b[2])) + 1):
+        for left in itertools.combinations(a[2], n):
+            for right in itertools.combinations(b[2], n):
+                most = max(most, sum(_largest_match(x, y) for x, y in zip(left, right)))
+    return 1 + most
+
+
+def test_tree_matching_finds_the_largest_match():
+    rng = random.Random(5)
+
+    def tree(depth: int) -> str:
+        return rng.choice("ab") + "(" + "".join(tree(depth - 1) for _ in range(rng.randint(0, 3) if depth else 0)) + ")"
+
+    for _ in range(60):
+        a, b = (page_text.read_tree(f"({tree(2)}{tree(2)})") for _ in "ab")
+        size, pairs = page_text.tree_match(a, b)
+        assert size == len(pairs) == _largest_match(a, b) and all(x[0] == y[0] for x, y in pairs)
+
+
 def test_vector_duplicates_equal_comparing_all_pairs(spark):
     rng = np.random.default_rng(8)
     centres = rng.standard_normal((40, 16))
