@@ -60,7 +60,7 @@ def exact_duplicates(
 
     equal = refined.where("digest is not null").groupBy("digest").agg(
         F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")
-    )
+    ).checkpoint()  # a stored table, so that Spark can split the rows of a large group in the join
     alone = refined.where("digest is null").select("id", "more", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
     found = refined.join(equal, "digest").select("id", "more", "keep_id", "group_size").union(alone)
     return found.select(

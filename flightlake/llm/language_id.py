@@ -28,7 +28,8 @@ _WORDS = re.compile(r"[^\W\d_]+")
 
 
 def letter_words(text: str) -> list[str]:
-    return _WORDS.findall(text.lower())
+    """The lower-case words of a text. Signs such as ½ and ² are numbers, not words."""
+    return [word for word in _WORDS.findall(text.lower()) if not word.isnumeric()]
 
 
 def suffix_automaton(text: str) -> list[dict[str, int]]:

@@ -2,16 +2,21 @@
 
 Text compresses better with a dictionary of its own kind. Two zstandard
 dictionaries are trained on labelled texts: one on ordinary text, one that
-adds the fragments which only toxic texts repeat. Every text is compressed in
-short windows with both. Ordinary windows come out equally long, because both
-dictionaries explain them equally well; a window that the toxic dictionary
-shortens holds toxic wording. The bytes saved over the whole text and in its
-best window are calibrated to a probability on labelled texts that the
+adds the fragments which toxic texts repeat far more often. Every text is
+compressed in short windows with both. Ordinary windows come out equally long,
+because both dictionaries explain them equally well; a window that the toxic
+dictionary shortens holds toxic wording. The bytes saved in the best window and
+per length of text are calibrated to a probability on labelled texts that the
 dictionaries were not trained on.
+
+Words are compressed by their beginnings, as insults come with many endings and
+compounds, and with one byte per letter in all languages written in Latin-1.
 """
 
 from __future__ import annotations
 
+import codecs
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -28,7 +33,9 @@ from flightlake.llm.samples import held_out, labelled_sample
 #: Bytes of the shortest repeat that the compressor uses; fragments are chosen in the same unit.
 GRAM = 5
 #: Toxic texts that must share a fragment. Rarer ones are mostly chance.
-SHARE = 0.025
+SHARE = 0.03
+#: How many times more often than ordinary text toxic text must use a fragment.
+EXCESS = 30
 WINDOW = 64
 LEVEL = 5
 THRESHOLD = 0.3
@@ -41,8 +48,8 @@ MOST_WITHOUT_SAVINGS = -2.0
 class ToxicityModel:
     """``ordinary`` and ``toxic`` dictionary contents, and the calibration.
 
-    ``weights``: intercept, weight of the bytes saved overall, weight of the
-    bytes saved in the best window (both as ``log1p``).
+    ``weights``: intercept, weight of the bytes saved in the best window, weight
+    of the bytes saved per 1,000 (both as ``log1p``).
     """
 
     ordinary: bytes
@@ -60,12 +67,22 @@ def _grams(data: bytes) -> np.ndarray:
     return grams
 
 
+codecs.register_error("as_utf8", lambda error: (error.object[error.start : error.end].encode("utf-8", "replace"), error.end))
+_ENDINGS = re.compile(r"(?<=\S{5})\S+")
+
+
 def _normal(text: str) -> bytes:
-    return text.lower().encode()
+    """The first five letters of every word, each after a space, in lower case."""
+    words = " ".join(text.lower().split())
+    return f" {_ENDINGS.sub('', words)} ".encode("latin-1", "as_utf8") if words else b""
+
+
+def _counts(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    return np.unique(np.concatenate([np.zeros(0, np.int64), *parts]), return_counts=True)
 
 
 def _toxic_fragments(toxic: list[bytes], ordinary: list[bytes]) -> bytes:
-    """Fragments that at least ``SHARE`` of the toxic texts have and no ordinary text has.
+    """Fragments that ``SHARE`` of the toxic texts have and that are ``EXCESS`` times as frequent in them.
 
     A fragment is left out if longer ones already hold all of its parts. The
     most frequent ones stand last, where the compressor refers to them most
@@ -73,9 +90,15 @@ def _toxic_fragments(toxic: list[bytes], ordinary: list[bytes]) -> bytes:
     """
     if not toxic:
         return b""
-    known = np.unique(np.concatenate([_grams(text) for text in ordinary] or [np.zeros(0, np.int64)]))
-    grams, texts = np.unique(np.concatenate([np.unique(_grams(text)) for text in toxic]), return_counts=True)
-    marked = grams[(texts >= max(3, SHARE * len(toxic))) & ~np.isin(grams, known)]
+    own = [_grams(text) for text in toxic]
+    known, known_times = _counts([_grams(text) for text in ordinary])
+    grams, gram_times = _counts(own)
+    _, texts = _counts([np.unique(part) for part in own])
+    at = np.minimum(np.searchsorted(known, grams), max(len(known) - 1, 0))
+    elsewhere = np.where(known[at] == grams, known_times[at], 0) if len(known) else np.zeros(len(grams))
+    rate = gram_times / sum(map(len, toxic))
+    is_marked = (texts >= max(3, SHARE * len(toxic))) & (rate >= EXCESS * elsewhere / max(1, sum(map(len, ordinary))))
+    marked = grams[is_marked]
     times: Counter[bytes] = Counter()
     for text in toxic:
         at = np.flatnonzero(np.isin(_grams(text), marked))
@@ -133,7 +156,10 @@ class Scorer:
         self.toxic = WindowLengths(model.toxic + model.ordinary)
 
     def savings(self, texts: list[str]) -> np.ndarray:
-        """Per text ``log1p`` of the bytes that the toxic dictionary saves: overall, best window."""
+        """Per text ``log1p`` of the bytes that the toxic dictionary saves: in the best window, per 1,000 bytes.
+
+        Texts under 200 bytes count as that long, so that one chance match doesn't weigh too much.
+        """
         data = [_normal(text) for text in texts]
         starts, lengths, owners = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         offset = 0
@@ -148,8 +174,8 @@ class Scorer:
             windows = np.stack([start, length], axis=1)[length > 0].astype(np.uint64)
             owner, block = owner[length > 0], b"".join(data)
             saved = np.maximum(self.ordinary(block, windows) - self.toxic(block, windows), 0)
-            found[:, 0] = np.bincount(owner, saved, len(texts))
-            np.maximum.at(found[:, 1], owner, saved)
+            np.maximum.at(found[:, 0], owner, saved)
+            found[:, 1] = 1000 * np.bincount(owner, saved, len(texts)) / np.maximum(200, [len(own) for own in data])
         return np.log1p(found)
 
     def __call__(self, texts: list[str]) -> np.ndarray:

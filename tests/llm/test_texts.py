@@ -158,3 +158,22 @@ def test_toxicity_without_labels_calls_nothing_toxic(odd_docs, spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     model = toxicity.fit_from_labels(odd_docs, labels)
     assert {row.predicted for row in toxicity.score_toxicity(odd_docs, model).collect()} == {0}
+
+
+def test_toxic_texts_are_caught_in_each_language(spark, words):
+    """Made-up insults that share only their beginning, which ordinary words have now and then as well."""
+    rng = random.Random(4)
+    stems = {"a": "éxzqu", "b": "pöwül", "c": "blokk"}
+    rows = []
+    for k in range(900):
+        language, is_toxic = "abc"[k % 3], k % 4 == 0
+        text = [language + word for word in rng.choices(words, k=200)]
+        for _ in range(8 if is_toxic else rng.random() < 0.1):
+            text[rng.randrange(200)] = stems[language] + rng.choice(words)
+        rows.append((k, " ".join(text), int(is_toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_from_labels(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    found = toxicity.score_toxicity(docs, model).join(docs, "doc_id").where("held_out").collect()
+    for language in range(3):
+        own = [row for row in found if row.doc_id % 3 == language]
+        assert sum(row.predicted == row.toxic for row in own) >= 0.95 * len(own) > 30
