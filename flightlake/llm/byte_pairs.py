@@ -29,8 +29,8 @@ from flightlake.llm.blocks import Numbering, text_blocks
 #: Splits text into the words that are encoded separately.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: A space between two white-space characters: the one kind that a word can cross.
-_INNER_SPACE = re.compile(r" (?=\s)(?<=\s )")
+#: A space with white space before it and behind it, or the end of the text: the one kind that a word can cross.
+_INNER_SPACE = re.compile(r"(?<=\s) (?=\s|\Z)")
 
 #: A letter word with one of these behind it is two words, without asking the pattern.
 _CLOSING = (".", ",")

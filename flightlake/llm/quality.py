@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -85,9 +86,12 @@ def shouting(text: str, figures: dict[str, int]) -> bool:
     return 2 * capitals > figures["word_chars"]
 
 
+_LETTERS = regex.compile(r"[\p{L}\p{M}]+")
+
+
 def few_letters(text: str, figures: dict[str, int]) -> bool:
-    """Under 60 % of the word characters are letters: tables of numbers, codes, drawings."""
-    letters = sum(map(len, re.findall(r"[^\W\d_]+", text)))
+    """Under 60 % of the word characters are letters with their vowel signs: tables of numbers, codes, drawings."""
+    letters = sum(map(len, _LETTERS.findall(text)))
     return 10 * letters < 6 * figures["word_chars"]
 
 

@@ -37,6 +37,16 @@ def test_merge_replay_equals_the_reference_tokenizer(ranks):
         assert replay.decode(ids) == text.encode()
 
 
+def test_spaces_at_the_end_are_one_word():
+    """With a vocabulary that has tokens for runs of white space."""
+    ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    plain = tiktoken.Encoding("plain", pat_str=byte_pairs.WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    texts = ["x  ", "x   ", "x \n", "x\n ", "  ", "x  y", " x \t ", *(t + end for t in _random_texts(40) for end in ("  ", "\n "))]
+    for text, ids in zip(texts, byte_pairs.MergeReplay(ranks).encode_texts(texts)):
+        expected = plain.encode_ordinary(text)
+        assert ids == struct.pack(f"<{len(expected)}I", *expected)
+
+
 def test_encoding_odd_rows(odd_docs, ranks):
     rows = byte_pairs.round_trip_digests(odd_docs, ranks).collect()
     expected = Counter((r.doc_id, hashlib.sha256((r.text or "").encode()).hexdigest()) for r in odd_docs.collect())
@@ -119,6 +129,16 @@ def test_languages_are_told_apart_on_held_out_texts(spark, odd_docs):
     assert {row.lang_pred for row in language_id.identify(odd_docs, {}).collect()} == {"und"}
 
 
+def test_vowel_signs_count_as_letters():
+    burmese, table = "မြန်မာနိုင်ငံသည် အရှေ့တောင်အာရှတွင် ရှိသည်", "12.5 | 13.7 | ab 88"
+    assert not quality.few_letters(burmese, quality.text_figures(burmese))
+    assert quality.few_letters(table, quality.text_figures(table))
+
+
+def test_signs_are_not_letters():
+    assert language_id.letter_words("½ ² ① x² Été") == ["x²", "été"]
+
+
 def test_phrases_are_longest_matches():
     reference = " banana bandana "
     automaton = language_id.suffix_automaton(reference)
