@@ -17,7 +17,7 @@ from flightlake.functions.keys import aircraft, day_of
 from flightlake.functions.tail_numbers import REGISTRATION_COUNT, icao_to_tail, tail_to_icao, with_tail_number
 from flightlake.functions.times import epoch_bucket
 from flightlake.operators.ordered import ordered_scan
-from flightlake.operators.views import by_day, during_flight
+from flightlake.operators.views import arrival_day, by_day, during_flight
 
 # --------------------------------------------------------------------------- ids
 
@@ -202,7 +202,7 @@ def flight_log_summary(squitters: DataFrame, flight_log: DataFrame) -> DataFrame
     """Per flight-log entry: messages during it, their span, top altitude and range."""
     flights = by_day(_log_bounds(flight_log), squitters)
     s = squitters.where(F.col("n_num").isNotNull()).select(
-        "n_num", "parsed_time", "ingest_date", "altitude", "distance_nm"
+        "n_num", "parsed_time", arrival_day(squitters).alias("ingest_date"), "altitude", "distance_nm"
     )
     pairs = s.join(flights, during_flight(F.col("n_num"), F.col("parsed_time"), F.col("ingest_date")))
     per_flight = pairs.groupBy("log_id").agg(

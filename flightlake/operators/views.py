@@ -41,6 +41,11 @@ def callsigns(squitters: DataFrame) -> DataFrame:
     )
 
 
+def arrival_day(squitters: DataFrame) -> Column:
+    """The day of arrival: the partition column of stored messages, or the date of those without one."""
+    return F.col("ingest_date") if "ingest_date" in squitters.columns else F.to_date("parsed_time")
+
+
 def by_day(flight_log: DataFrame, squitters: DataFrame) -> DataFrame:
     """Closed logged flights with a tail, one row per ``_day`` that they touch.
 
@@ -48,7 +53,8 @@ def by_day(flight_log: DataFrame, squitters: DataFrame) -> DataFrame:
     centuries ahead does not multiply the row. The days come from ``ingest_date``,
     which stored tables are partitioned by, so no message is read for them.
     """
-    heard = squitters.agg(F.min("ingest_date").alias("_from"), F.max("ingest_date").alias("_to"))
+    day = arrival_day(squitters)
+    heard = squitters.agg(F.min(day).alias("_from"), F.max(day).alias("_to"))
     # One row: the span of the stored messages.
     closed = flight_log.where(F.col("n_num_log").isNotNull() & (F.col("start_time") < F.col("end_time")))
     first = F.greatest(F.to_date("start_time"), F.col("_from"))
@@ -75,7 +81,7 @@ def log_view(squitters: DataFrame, flight_log: DataFrame) -> DataFrame:
     into their days, so a message meets only flights of its own tail and day.
     """
     flights = by_day(flight_log.select("n_num_log", "start_time", "end_time"), squitters).alias("f")
-    s = squitters.where(F.col("n_num").isNotNull()).alias("s")
+    s = squitters.where(F.col("n_num").isNotNull()).withColumn("ingest_date", arrival_day(squitters)).alias("s")
     joined = s.join(flights, during_flight(F.col("s.n_num"), F.col("s.parsed_time"), F.col("s.ingest_date")))
     return joined.select(*[F.col(f"s.{c}") for c in MESSAGE_VIEW_COLUMNS]).orderBy(
         F.col("parsed_time").asc_nulls_last()
