@@ -1,16 +1,17 @@
-"""Repeated passages, found by content-defined windows.
+"""Repeated passages, found by content-defined chunks.
 
-Windows of fixed length in words are compared across documents by their
-digests. Of any eight neighbouring windows, the one whose first 16 bytes have
-the least gear rolling hash takes part. So a passage gets the same windows
-wherever it stands, an insertion moves none behind it, and the windows overlap
-without gaps. A window is as long as the shortest passage that counts, so each
-one found is a whole sequence of words that another document has too, and
-common phrases are left alone. Overlapping windows join into one passage.
+A gear rolling hash cuts each text into chunks of one to three words: of any
+three neighbouring words, a chunk begins at the one whose first bytes have the
+least hash. So a passage is cut at the same words wherever it stands, and an
+insertion moves no cut behind it. Chunks are compared by digest. As single
+chunks are common phrases, what counts is a run of neighbouring chunks that
+together have ``min_words`` words or just more, all in another document in the
+same order. Such runs begin at every chunk, and overlapping ones join into one
+passage.
 
 Each block of texts first settles its own repeats. Only one document per block
-and window takes part in the comparison across blocks, so a passage that
-millions of documents share does not gather in one task.
+and run takes part in the comparison across blocks, so a passage that millions
+of documents share does not gather in one task.
 """
 
 from __future__ import annotations
@@ -29,24 +30,41 @@ from pyspark.sql.functions import pandas_udf
 
 from flightlake.llm.blocks import text_blocks
 
-#: Words of the shortest passage that counts as repeated.
-MIN_WORDS = 16
+#: Words that a passage must have in common with another document at least.
+MIN_WORDS = 20
+
+#: Passages with this many words more than ``min_words`` are always found.
+MARGIN = 10
 
 _BLOCK_BYTES = 2 << 20
-_REACH = 16  # bytes that the hash at one place depends on
-_APART = 8  # words between two windows at most
+_REACH = 4  # bytes that the hash at one place depends on
+_CHUNK_WORDS = 3  # words of the longest chunk
 _GEAR = np.array([xxhash.xxh3_64_intdigest(bytes([b])) & 0xFFFFFFFF for b in range(256)], np.uint32)
 _GEAR[0] = 0  # zero bytes between texts leave no trace in the hash
 _SPACE = np.isin(np.arange(256), list(b"\0 \t\n\v\f\r"))
 _BLANK = re.compile(rb"[\0 \t\n\v\f\r]*")
+_BASE = 0x9E3779B97F4A7C13  # odd, so that it has an inverse among 64-bit numbers
+_INVERSE = pow(_BASE, -1, 1 << 64)
+
+
+def _cuts(gear: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Words that begin a chunk, given each word's hash and text. The first word of a text always does."""
+    taken = [np.flatnonzero(np.diff(owners, prepend=-1))]
+    if len(owners) >= _CHUNK_WORDS:
+        near = np.flatnonzero(owners[: 1 - _CHUNK_WORDS] == owners[_CHUNK_WORDS - 1 :])
+        taken.append(near + sliding_window_view(gear, _CHUNK_WORDS)[near].argmin(axis=1))
+    return np.unique(np.concatenate(taken))
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    return np.cumprod(np.append(np.uint64(1), np.full(n, base, np.uint64)), dtype=np.uint64)
 
 
-def windows(texts: list[bytes], n_words: int) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
-    """Windows of ``n_words`` words, one for about every fourth word.
+def runs(texts: list[bytes], min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of neighbouring chunks: text, start and end in its bytes, and digest of each.
 
-    Returns the bytes that hold all texts, and for each window its text, start
-    and end in them. The first and last words of a text have a window as well;
-    a text with fewer words has none.
+    From each chunk on, a run takes as many as it needs for ``min_words``
+    words. One more run ends with the text. A text with fewer words has none.
     """
     gap = bytes(_REACH)
     held = gap + gap.join(texts) + gap
@@ -61,37 +79,42 @@ def windows(texts: list[bytes], n_words: int) -> tuple[bytes, np.ndarray, np.nda
     starts = np.flatnonzero(~blank[1:] & blank[:-1]) + 1
     ends = np.flatnonzero(blank[1:] & ~blank[:-1]) + 1
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-    owners = np.searchsorted(np.cumsum(sizes + _REACH) - sizes, starts, side="right") - 1
-    first = np.arange(max(0, len(starts) - n_words + 1))
-    first = first[owners[first] == owners[first + n_words - 1]]
-    change = np.flatnonzero(np.diff(owners[first]))
-    taken = [first[:1], first[change], first[change + 1], first[-1:]]
-    if len(first) >= (apart := min(_APART, n_words)):
-        near = np.flatnonzero(owners[first[: len(first) - apart + 1]] == owners[first[apart - 1 :]])
-        least = sliding_window_view(gear[starts[first] + _REACH - 1], apart).argmin(axis=1)
-        taken.append(first[near + least[near]])
-    first = np.unique(np.concatenate(taken))
-    return held, owners[first], starts[first], ends[first + n_words - 1]
-
-
-def digests(held: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    offsets = np.cumsum(sizes + _REACH) - sizes
+    owners = np.searchsorted(offsets, starts, side="right") - 1
+
+    cuts = _cuts(gear[starts + _REACH - 1], owners)
+    bounds = np.append(cuts, len(starts))
     digest = xxhash.xxh3_64_intdigest
-    spans = zip(starts.tolist(), ends.tolist())
-    return np.fromiter((digest(held[a:b]) for a, b in spans), np.uint64, len(starts)).view(np.int64)
+    spans = zip(starts[cuts].tolist(), ends[bounds[1:] - 1].tolist())
+    chunks = np.fromiter((digest(held[a:b]) for a, b in spans), np.uint64, len(cuts))
+
+    text_ends = np.searchsorted(owners, np.arange(len(texts)), side="right")
+    first, stop = np.arange(len(cuts)), np.searchsorted(bounds, cuts + min_words)
+    whole = cuts + min_words <= text_ends[owners[cuts]]
+    long = text_ends - np.searchsorted(owners, np.arange(len(texts))) >= min_words
+    last = np.searchsorted(bounds, text_ends[long] - min_words, side="right") - 1
+    pairs = np.stack([np.append(first[whole], last), np.append(stop[whole], np.searchsorted(bounds, text_ends[long]))])
+    first, stop = np.unique(pairs, axis=1) if pairs.size else pairs
+
+    # The digest of a run is a polynomial of its chunks' digests, taken from running sums.
+    sums = np.append(np.uint64(0), np.cumsum(chunks * _powers(_BASE, len(chunks))[:-1], dtype=np.uint64))
+    found = (sums[stop] - sums[first]) * _powers(_INVERSE, len(chunks))[first]
+    own = owners[cuts[first]]
+    return own, starts[cuts[first]] - offsets[own], ends[bounds[stop] - 1] - offsets[own], found.view(np.int64)
 
 
 def _passages(text: str, marked: np.ndarray, min_words: int) -> list[tuple[int, int, int]]:
-    """``(start, end, words)`` in bytes of the passages that marked windows cover, with the white space behind them."""
+    """``(start, end, words)`` in bytes of the passages that marked runs cover, with the white space behind them."""
     if not len(marked):
         return []
     data = text.encode()
-    held, _, starts, ends = windows([data], min_words)
-    hit = np.isin(digests(held, starts, ends), marked)
+    _, starts, ends, digests = runs([data], min_words)
+    hit = np.isin(digests, marked)
     found: list[list[int]] = []
-    for start, end in zip((starts[hit] - _REACH).tolist(), (ends[hit] - _REACH).tolist()):
+    for start, end in zip(starts[hit].tolist(), ends[hit].tolist()):
         end = _BLANK.match(data, end).end()
         if found and start <= found[-1][1]:
-            found[-1][1] = end
+            found[-1][1] = max(end, found[-1][1])
         else:
             found.append([start, end])
     return [(start, end, len(data[start:end].split())) for start, end in found]
@@ -103,7 +126,7 @@ def _new_words(data: bytes, passage: tuple[int, int, int], repeats: list[tuple[i
     return words - sum(len(data[max(start, a) : min(end, b)].split()) for a, b, _ in repeats if a < end and start < b)
 
 
-def _shared_windows(docs: DataFrame, min_words: int) -> DataFrame:
+def _shared_runs(docs: DataFrame, min_words: int) -> DataFrame:
     """Per document the digests that repeat an earlier one, and those that later documents repeat.
 
     ``id, repeats, originals``; documents without either are left out. The
@@ -112,9 +135,8 @@ def _shared_windows(docs: DataFrame, min_words: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_blocks(batches, _BLOCK_BYTES):
-            held, owners, starts, ends = windows([text.encode() for text in texts], min_words)
+            owners, _, _, found = runs([text.encode() for text in texts], min_words)
             ids = rows.column(0).to_numpy()[owners]
-            found = digests(held, starts, ends)
             order = np.lexsort((ids, found))
             ids, found = ids[order], found[order]
             new = np.append(True, (found[1:] != found[:-1]) | (ids[1:] != ids[:-1]))[: len(ids)]
@@ -156,6 +178,10 @@ def repeated_passages(
 ) -> DataFrame:
     """Every passage that several documents share, once for each document that holds it.
 
+    Each reported passage consists of sequences of ``min_words`` words or more
+    that another document has too. Every shared passage with ``MARGIN`` words
+    more is found, wherever it stands. Two words at its start and some six at
+    its end may be left out, where no run of chunks begins or ends.
     ``start`` and ``n_chars`` locate it in the text, ``is_first`` marks the
     copy that deduplication leaves in place: the one in the document with the
     smallest id. A first copy may hold words of a still earlier document, which
@@ -184,7 +210,7 @@ def repeated_passages(
         [(id_col, pa.int64()), ("start", pa.int64()), ("n_chars", pa.int64()), ("n_words", pa.int64()),
          ("is_first", pa.bool_())]
     )
-    holders = texts.join(_shared_windows(texts, min_words), "id").select("id", "repeats", "originals", "text")
+    holders = texts.join(_shared_runs(texts, min_words), "id").select("id", "repeats", "originals", "text")
     return holders.mapInArrow(
         run, f"`{id_col}` bigint, start bigint, n_chars bigint, n_words bigint, is_first boolean"
     )
@@ -212,7 +238,10 @@ def drop_repeated_passages(
             out.append(text)
         return pd.Series(out, dtype=object)
 
-    shared = _shared_windows(_texts(docs, id_col, text_col), min_words).where(F.size("repeats") > 0)
-    shared = shared.select(F.col("id").alias("_id"), F.col("repeats").alias("_repeats"))
-    joined = docs.join(shared, F.col(id_col).cast("long") == F.col("_id"), "left")
-    return joined.withColumn(text_col, cut(F.col(text_col), F.col("_repeats"))).select(*docs.columns)
+    shared = _shared_runs(_texts(docs, id_col, text_col), min_words).where(F.size("repeats") > 0)
+    # Packed into one column, the rows can't clash with the names used here.
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.struct("*").alias("row"))
+    text = cut(F.col("row").getField(text_col), F.col("repeats"))
+    return rows.join(shared.select("id", "repeats"), "id", "left").select(
+        *((text if name == text_col else F.col("row").getField(name)).alias(name) for name in docs.columns)
+    )

@@ -68,6 +68,19 @@ def test_linked_rows_span_each_component():
     assert root == {0: 0, 1: 0, 2: 0, 3: 0, 4: 4, 5: 4, 6: 6} and len(links) == 4
 
 
+def test_sets_that_only_share_a_band_are_not_tied(spark):
+    rng = np.random.default_rng(4)
+    base = rng.integers(0, 2**63, 100).astype(np.uint64)
+    sets = [rng.integers(0, 2**63, 100).astype(np.uint64) for _ in range(40)]
+    sets += [np.append(base[k:], sets[k][:k]) for k in range(0, 20, 2)]
+    marks = near_dedup.agreement_marks(near_dedup.signatures(sets))
+    rows = [(k, [7, 8, 9 + k % 2], mark) for k, mark in enumerate(marks)]
+    classes = spark.createDataFrame(rows, "first long, bands array<long>, agreement binary")
+    ties = {(r.a, r.b) for r in near_dedup.ties_within_bands(classes).collect()}
+    root = _roots(range(len(sets)), lambda a, b: (a, b) in ties or (b, a) in ties)
+    assert all(root[k] == (k if k < 40 else 40) for k in range(len(sets)))
+
+
 def test_shared_passages_are_cut_from_all_but_the_first(spark, odd_docs, words):
     rng = random.Random(6)
     passages = [" ".join(rng.choices(words, k=80)) for _ in range(5)]
@@ -96,7 +109,49 @@ def test_first_holders_of_passages_made_of_common_words_are_found(spark, words):
     assert {r.doc_id for r in found if r.is_first} == set(range(40, 50))
     assert {r.doc_id for r in found if not r.is_first} == set(range(50, 70))
     for r in found:
-        assert r.n_words >= 40 and texts[r.doc_id][r.start : r.start + r.n_chars].strip() in passages[r.doc_id % 10]
+        own = texts[r.doc_id][r.start : r.start + r.n_chars].split()
+        others = [text for id_, text in rows if id_ >= 40 and id_ % 10 == r.doc_id % 10 and id_ != r.doc_id]
+        assert r.n_words >= 40 and all(
+            any(" ".join(own[k : k + 20]) in text for text in others) for k in range(len(own) - 19)
+        )
+
+
+def test_passages_equal_those_of_a_search_by_every_word(spark, words):
+    rng = random.Random(12)
+    text = lambda n: " ".join(rng.choices(words, k=n))
+    least, sure = passage_dedup.MIN_WORDS, passage_dedup.MIN_WORDS + passage_dedup.MARGIN
+    passages = [text(n) for n in (*range(least - 5, sure), *range(sure, sure + 60))]
+    rows = [(k, f"{text(rng.randrange(40))} {passages[k % len(passages)]} {text(40)}") for k in range(3 * len(passages))]
+    holders = {}
+    for id_, own in rows:
+        own = own.split()
+        for at in range(len(own) - least + 1):
+            holders.setdefault(tuple(own[at : at + least]), set()).add(id_)
+    found = {}
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for r in passage_dedup.repeated_passages(docs).collect():
+        assert r.doc_id not in found
+        found[r.doc_id] = rows[r.doc_id][1][r.start : r.start + r.n_chars].split()
+        assert len(found[r.doc_id]) == r.n_words
+        if len(passages[r.doc_id % len(passages)].split()) >= sure:
+            assert r.is_first == (r.doc_id < len(passages))
+    for id_, own in rows:
+        own = own.split()
+        shared = {at + k for at in range(len(own) - least + 1) if len(holders[tuple(own[at : at + least])]) > 1 for k in range(least)}
+        if len(shared) >= sure:
+            assert len(shared) - 9 <= len(found[id_])
+        assert len(found.get(id_, ())) <= len(shared)
+
+
+def test_columns_may_have_any_name(spark, words):
+    text = " ".join(words[:60])
+    rows = [(k, text, k, k, k, k, k, k) for k in range(3)]
+    docs = spark.createDataFrame(
+        rows, "doc_id long, text string, id long, mark long, gone long, row long, repeats long, _id long"
+    )
+    assert [tuple(r) for r in near_dedup.drop_near_duplicates(docs).collect()] == rows[:1]
+    cut = [rows[0], *((k, "", *row[2:]) for k, row in enumerate(rows) if k)]
+    assert sorted(tuple(r) for r in passage_dedup.drop_repeated_passages(docs).collect()) == cut
 
 
 def test_texts_made_of_common_words_are_not_cut(spark, words):
