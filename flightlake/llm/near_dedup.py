@@ -6,8 +6,9 @@
    in its own random order, so the values of a signature are correlated and
    its similarity estimate varies less than with independent hashes. An
    element stops as soon as later visits can't lower any slot.
-3. Texts that agree in all values of one band are tied together. Tied groups
-   are only candidates.
+3. Texts that agree in all values of one band are candidates. Within the band,
+   their whole signatures are compared, and only texts that agree in many
+   values are tied together. So texts that meet by chance form no large groups.
 4. Inside each tied group, the full sets are intersected. Links that reach the
    wanted similarity are joined into components.
 
@@ -20,10 +21,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import IntegerType
 
 from flightlake.llm.blocks import Numbering, text_blocks
 from flightlake.llm.components import components
@@ -33,6 +37,12 @@ from flightlake.session import checkpoint_root
 BANDS, ROWS = 36, 6
 SLOTS = BANDS * ROWS
 
+#: Signature values that may differ between texts at similarity 0.8 (six standard deviations above the mean).
+LINK_DIFFERENCES = 78
+
+#: Texts that differ from a head in no more values than this need no further heads.
+NEAR_DIFFERENCES = 43
+
 #: Shingles that one block of a tied group may hold.
 BLOCK_SHINGLES = 1_000_000
 
@@ -126,18 +136,63 @@ def band_keys(values: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
+def agreement_marks(values: np.ndarray) -> list[bytes]:
+    """One byte per signature value, enough to count the values in which two sets agree."""
+    return [row.tobytes() for row in (values & 0xFF).astype(np.uint8)]
+
+
+@pandas_udf(IntegerType())
+def _differences(a: pd.Series, b: pd.Series) -> pd.Series:
+    a, b = (np.frombuffer(b"".join(marks), np.uint8).reshape(len(marks), -1) for marks in (a, b))
+    return pd.Series((a != b).sum(axis=1).astype(np.int32))
+
+
+def ties_within_bands(classes: DataFrame) -> DataFrame:
+    """Ties ``(a, b)`` that join all similar members of each band; ``classes`` has ``first, bands, agreement``.
+
+    The members of a band are compared with a few heads of it. Those close to a
+    head are done, the rest goes on with more heads. Differences obey the
+    triangle inequality: if one of two similar sets is close to a head, the
+    other one is not far from it. So both are tied to the head, and no pair of
+    similar sets is parted.
+    """
+    marks = classes.select("first", "agreement")
+    left = classes.select("first", F.explode("bands").alias("band"))
+    ties, n_heads = None, 1
+    while True:
+        shared = left.groupBy("band").agg(F.min("first").alias("a"), F.max("first").alias("b")).where("a < b")
+        left = left.join(shared.select("band"), "band").checkpoint()
+        place = F.row_number().over(Window.partitionBy("band").orderBy("first"))
+        heads = left.withColumn("place", place).where(F.col("place") <= n_heads).select("band", F.col("first").alias("head"))
+        met = left.join(heads, "band")
+        pairs = met.where("head < first").select("head", "first").distinct()
+        pairs = pairs.join(marks, "first").join(marks.select(F.col("first").alias("head"), F.col("agreement").alias("own")), "head")
+        pairs = pairs.select("head", "first", _differences("own", "agreement").alias("n"))
+        pairs = pairs.where(F.col("n") <= NEAR_DIFFERENCES + LINK_DIFFERENCES).checkpoint()
+        found = pairs.select(F.col("head").alias("a"), F.col("first").alias("b"))
+        ties = found if ties is None else ties.union(found)
+        near = pairs.where(F.col("n") <= NEAR_DIFFERENCES).select("head", "first")
+        done = met.join(near, ["head", "first"], "left_semi").select("band", "first")
+        done = done.union(heads.select("band", F.col("head").alias("first")))
+        left = left.join(done, ["band", "first"], "left_anti").checkpoint()
+        if left.isEmpty():
+            return ties.distinct()
+        n_heads *= 4
+
+
 def _mark(id_: Column, text: Column) -> Column:
     """Tells rows without an id apart, by their text; null for all others."""
     return F.when(id_.isNull(), F.sha2(text.cast("binary"), 256))
 
 
 def _sketches(docs: DataFrame, size: int) -> DataFrame:
-    """``id, mark, n_shingles, digest, bands`` of every row; the last two are null for an empty set."""
+    """``id, mark, n_shingles, digest, bands, agreement`` of every row; the last three are null for an empty set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_blocks(batches):
             sets = shingle_sets(texts, size)
-            keys = band_keys(signatures(sets))
+            values = signatures(sets)
+            keys = band_keys(values)
             yield pa.RecordBatch.from_arrays(
                 [
                     rows.column(0),
@@ -145,12 +200,15 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
                     pa.array([len(own) for own in sets], pa.int64()),
                     pa.array([xxhash.xxh3_128_digest(own.tobytes()) if len(own) else None for own in sets], pa.binary()),
                     pa.array([key if len(own) else None for own, key in zip(sets, keys)], pa.list_(pa.int64())),
+                    pa.array([mark if len(own) else None for own, mark in zip(sets, agreement_marks(values))], pa.binary()),
                 ],
-                ["id", "mark", "n_shingles", "digest", "bands"],
+                ["id", "mark", "n_shingles", "digest", "bands", "agreement"],
             )
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"id {kind}, mark string, n_shingles bigint, digest binary, bands array<bigint>")
+    return docs.mapInArrow(
+        run, f"id {kind}, mark string, n_shingles bigint, digest binary, bands array<bigint>, agreement binary"
+    )
 
 
 def _sets_of(docs: DataFrame, size: int) -> DataFrame:
@@ -248,12 +306,10 @@ def _verdicts(docs: DataFrame, size: int, percent: int, id_col: str, text_col: s
     classes = (
         sketches.where("digest is not null")
         .groupBy("digest")
-        .agg(F.min(F.when(F.col("id").isNotNull(), F.struct("id", "bands"))).alias("best"))
-        .select("digest", F.col("best.id").alias("first"), "best.bands")
+        .agg(F.min(F.when(F.col("id").isNotNull(), F.struct("id", "bands", "agreement"))).alias("best"))
+        .select("digest", F.col("best.id").alias("first"), "best.bands", "best.agreement")
     )
-    keyed = classes.where("first is not null").select("first", F.explode("bands").alias("band"))
-    heads = keyed.groupBy("band").agg(F.min("first").alias("a"), F.max("first").alias("last")).where("a < last")
-    tied = components(keyed.join(heads.drop("last"), "band").select("a", F.col("first").alias("b")).distinct())
+    tied = components(ties_within_bands(classes.where("first is not null")))
 
     # Tied groups are cut into blocks, and each pair of blocks is one task's work.
     tied = tied.join(sketches.select(F.col("id").alias("node"), "n_shingles").distinct(), "node")
@@ -289,7 +345,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The documents with one of each near-duplicate group left, all columns kept."""
     verdicts = _verdicts(docs, size, percent, id_col, text_col)
-    gone = verdicts.where(~F.col("kept")).select(F.col(id_col).alias("_gone"), F.col("mark").alias("_mark")).distinct()
+    gone = verdicts.where(~F.col("kept")).select(F.col(id_col).alias("gone"), F.col("mark").alias("gone_mark")).distinct()
+    # Packed into one column, the rows can't clash with the names used here.
     id_ = F.col(id_col).cast("long")
-    same = id_.eqNullSafe(F.col("_gone")) & _mark(id_, F.col(text_col)).eqNullSafe(F.col("_mark"))
-    return docs.join(gone, same, "left_anti")
+    rows = docs.select(id_.alias("id"), _mark(id_, F.col(text_col)).alias("mark"), F.struct("*").alias("row"))
+    same = F.col("id").eqNullSafe(F.col("gone")) & F.col("mark").eqNullSafe(F.col("gone_mark"))
+    return rows.join(gone, same, "left_anti").select("row.*")
