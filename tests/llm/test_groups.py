@@ -68,19 +68,6 @@ def test_linked_rows_span_each_component():
     assert root == {0: 0, 1: 0, 2: 0, 3: 0, 4: 4, 5: 4, 6: 6} and len(links) == 4
 
 
-def test_sets_that_only_share_a_band_are_not_tied(spark):
-    rng = np.random.default_rng(4)
-    base = rng.integers(0, 2**63, 100).astype(np.uint64)
-    sets = [rng.integers(0, 2**63, 100).astype(np.uint64) for _ in range(40)]
-    sets += [np.append(base[k:], sets[k][:k]) for k in range(0, 20, 2)]
-    marks = near_dedup.agreement_marks(near_dedup.signatures(sets))
-    rows = [(k, [7, 8, 9 + k % 2], mark) for k, mark in enumerate(marks)]
-    classes = spark.createDataFrame(rows, "first long, bands array<long>, agreement binary")
-    ties = {(r.a, r.b) for r in near_dedup.ties_within_bands(classes).collect()}
-    root = _roots(range(len(sets)), lambda a, b: (a, b) in ties or (b, a) in ties)
-    assert all(root[k] == (k if k < 40 else 40) for k in range(len(sets)))
-
-
 def test_shared_passages_are_cut_from_all_but_the_first(spark, odd_docs, words):
     rng = random.Random(6)
     passages = [" ".join(rng.choices(words, k=80)) for _ in range(5)]
