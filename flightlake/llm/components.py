@@ -16,10 +16,13 @@ def components(links: DataFrame) -> DataFrame:
     root each time, so long chains need few rounds. Rounds end in a reliable
     checkpoint, so a lost executor costs one round. Nodes without a link to
     another node are left out.
+
+    ``links`` is computed once, and each link is turned round where it is made:
+    links that depend on the order of rows may differ if they are made again.
     """
     checkpoint_root(links.sparkSession)
-    links = links.where(F.col("a") != F.col("b"))
-    both = links.select("a", "b").union(links.select("b", "a")).distinct().checkpoint()
+    ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = links.where(F.col("a") != F.col("b")).select(F.inline(ways)).distinct().checkpoint()
     labels = both.groupBy(F.col("a").alias("node")).agg(F.least(F.first("a"), F.min("b")).alias("root"))
     labels = labels.checkpoint()
     while True:

@@ -195,6 +195,8 @@ def linked_rows(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
             if other != root[k]:
                 links.append((k, int(near[root[near] == other][0])))
                 root[root == other] = root[k]
+        if len(links) == len(sets) - 1:  # all are joined
+            break
     return links
 
 
@@ -219,7 +221,7 @@ def _checked_links(members: DataFrame, percent: int) -> DataFrame:
         yield pa.RecordBatch.from_pylist([{"a": a, "b": b} for a, b in links(ids, sets)], schema)
 
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
-    grouped = members.repartition("tie", "part").sortWithinPartitions("tie", "part")
+    grouped = members.repartition("tie", "part").sortWithinPartitions("tie", "part", "id")
     return grouped.mapInArrow(run, "a bigint, b bigint")
 
 
@@ -238,6 +240,18 @@ def near_duplicates(
     return _verdicts(docs, size, percent, id_col, text_col).drop("mark")
 
 
+def _ties(keyed: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` that join all documents with a common band, from ``(first, band)`` rows.
+
+    Each band is headed by its smallest document. A document and the heads of
+    its bands are all linked to the smallest of them, so a document adds one link
+    of its own, however many of its bands others share.
+    """
+    heads = keyed.groupBy("band").agg(F.min("first").alias("head"), F.max("first").alias("last")).where("head < last")
+    headed = keyed.join(heads.drop("last"), "band").groupBy("first").agg(F.collect_set("head").alias("heads"))
+    return headed.select(F.array_min("heads").alias("a"), F.explode(F.array_append("heads", F.col("first"))).alias("b")).distinct()
+
+
 def _verdicts(docs: DataFrame, size: int, percent: int, id_col: str, text_col: str) -> DataFrame:
     """``near_duplicates`` with the ``mark`` of each row."""
     checkpoint_root(docs.sparkSession)
@@ -252,8 +266,7 @@ def _verdicts(docs: DataFrame, size: int, percent: int, id_col: str, text_col: s
         .select("digest", F.col("best.id").alias("first"), "best.bands")
     )
     keyed = classes.where("first is not null").select("first", F.explode("bands").alias("band"))
-    heads = keyed.groupBy("band").agg(F.min("first").alias("a"), F.max("first").alias("last")).where("a < last")
-    tied = components(keyed.join(heads.drop("last"), "band").select("a", F.col("first").alias("b")).distinct())
+    tied = components(_ties(keyed))
 
     # Tied groups are cut into blocks, and each pair of blocks is one task's work.
     tied = tied.join(sketches.select(F.col("id").alias("node"), "n_shingles").distinct(), "node")

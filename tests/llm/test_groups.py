@@ -6,6 +6,7 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -29,6 +30,24 @@ def test_components_of_chains_and_stars(spark):
     assert found == {k: 1 for k in range(1, 41)} | {k: 100 for k in range(100, 120)}
 
 
+def test_components_hold_when_links_differ_each_time_they_are_made(spark):
+    def star(batches):
+        for batch in batches:
+            nodes = batch.column(0).to_pylist()
+            hub = random.SystemRandom().choice(nodes)
+            yield pa.RecordBatch.from_pydict({"a": [hub] * len(nodes), "b": nodes})
+
+    links = spark.range(1000, numPartitions=1).mapInArrow(star, "a long, b long")
+    assert {r.node: r.root for r in components(links).collect()} == dict.fromkeys(range(1000), 0)
+
+
+def test_documents_with_many_common_bands_are_tied_by_few_links(spark):
+    rows = [(k, k) for k in range(36)] + [(k, band) for k in range(36, 100) for band in range(36)]
+    ties = near_dedup._ties(spark.createDataFrame(rows, "first long, band long")).where("a != b")
+    assert ties.count() == 99
+    assert {r.node: r.root for r in components(ties).collect()} == dict.fromkeys(range(100), 0)
+
+
 def test_near_duplicates_equal_comparing_all_pairs(spark, odd_docs, words):
     rng = random.Random(4)
     texts = {}
