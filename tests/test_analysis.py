@@ -143,3 +143,13 @@ def test_frequent_aircraft_bounds(spark, sf01):
             assert a in got and abs(got[a] - n) <= 0.001 * total
         if n < 0.009 * total:
             assert a not in got
+
+
+def test_linking_nodes_sends_no_table_to_all_tasks(spark):
+    pairs = spark.createDataFrame([(k, k + d) for k in range(30) for d in (0, 1)], "node long, shared long")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    try:
+        labels = identity.linked_components(pairs.select("node").distinct(), pairs)
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert {r.node: r.label for r in labels.collect()} == dict.fromkeys(range(30), 0)
