@@ -24,7 +24,7 @@ def state_vectors(squitters: DataFrame, carry_minutes: int = 4) -> DataFrame:
 
     Each value is the latest one known in the minute or the ``carry_minutes``
     before it. Messages are first reduced to one row per aircraft and minute;
-    only those rows are handed on to the following minutes.
+    only those rows are searched for earlier values.
     """
     has_callsign = F.trim("callsign") != ""
     has_position = F.col("lat").isNotNull() & F.col("lon").isNotNull()
@@ -41,16 +41,16 @@ def state_vectors(squitters: DataFrame, carry_minutes: int = 4) -> DataFrame:
         return F.max(F.when(F.col(name).isNotNull(), F.struct("t", F.col(name).alias("value")))).alias(name)
 
     minutes = rows.groupBy("aircraft", "minute").agg(F.count(F.lit(1)).alias("messages"), *map(latest, STATE_COLUMNS))
-    ahead = F.explode(F.sequence(F.lit(0), F.lit(carry_minutes)))
-    handed = minutes.withColumn("ahead", ahead).withColumn(
-        "minute", F.col("minute") + F.make_dt_interval(F.lit(0), F.lit(0), F.col("ahead"))
-    )
-    states = handed.groupBy("aircraft", "minute").agg(
-        F.sum(F.when(F.col("ahead") == 0, F.col("messages"))).alias("messages"), *(F.max(c).alias(c) for c in STATE_COLUMNS)
-    )
+    # An aircraft's hours are worked on apart, each with the minutes before it that reach into it.
+    number = F.floor(micros(F.col("minute")) / F.lit(60_000_000))
+    hours = F.sequence(F.floor(F.col("number") / 60), F.floor((F.col("number") + carry_minutes) / 60))
+    spread = minutes.withColumn("number", number).withColumn("hour", F.explode(hours))
+    up_to_now = Window.partitionBy("aircraft", "hour").orderBy("number").rangeBetween(-carry_minutes, 0)
+    carried = spread.withColumns({c: F.max(c).over(up_to_now) for c in STATE_COLUMNS})
+    states = carried.where(F.col("hour") == F.floor(F.col("number") / 60))
     values = [F.col(f"{c}.value").alias(c) for c in STATE_COLUMNS if c != "position"]
     place = [F.col("position.value.lat").alias("lat"), F.col("position.value.lon").alias("lon")]
-    return states.where("messages is not null").select(
+    return states.select(
         F.col("aircraft").alias("hex_ident"), "minute", "messages", *values[:2], *place, *values[2:]
     )
 

@@ -160,3 +160,13 @@ def test_a_new_day_leaves_the_other_summaries_alone(spark, sf001, scratch):
     sketches.store_daily_aircraft(messages.where(f"to_date(parsed_time) = '{day}'"), f"{scratch}/days")
     after = read()
     assert day in after and day not in before and before.items() <= after.items()
+
+
+def test_states_are_carried_over_the_hour_without_copying_them_to_every_minute(spark, sf001):
+    columns = {f.name: None for f in tables.squitters(spark, sf001).schema}
+    first = columns | {"hex_ident": "A00001", "generated_date": dt.date(2026, 6, 1), "generated_time": "12:58:10", "altitude": 900}
+    times = [("13:02:05", 1), ("13:03:00", 2)]
+    rows = [first] + [first | {"generated_time": t, "altitude": None, "squawk": k} for t, k in times]
+    found = movements.state_vectors(spark.createDataFrame([tuple(r.values()) for r in rows], tables.squitters(spark, sf001).schema))
+    assert [(r.altitude, r.squawk) for r in found.orderBy("minute").collect()] == [(900, None), (900, 1), (None, 2)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 1
