@@ -42,16 +42,19 @@ def read_feed_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _lines(files: DataFrame) -> DataFrame:
-    """The lines of files that were read whole."""
-    exploded = files.select(
+    """The lines of files that were read whole.
+
+    All that needs the whole text is done once per file, before it is taken
+    apart, so that the work grows with the length of a file and not its square.
+    """
+    # A trailing newline ends the last line; it does not start an empty one.
+    text = F.regexp_replace("value", r"\n\z", "")
+    lines = files.where(F.col("value") != "").select(
         F.col("_metadata.file_path").alias("source_file"),
         _arrived().alias("received_at"),
-        F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "line"),
-        F.size(F.split(F.col("value"), "\n", -1)).alias("_n"),
+        F.posexplode(F.split(text, "\n", -1)).alias("pos", "line"),
     )
-    # A trailing newline ends the last line; it does not start an empty one.
-    kept = exploded.where(~((F.col("pos") == F.col("_n") - 1) & (F.col("line") == "")))
-    return kept.select("source_file", (F.col("pos") + 1).cast("int").alias("line_no"), "received_at", "line")
+    return lines.select("source_file", (F.col("pos") + 1).cast("int").alias("line_no"), "received_at", "line")
 
 
 def read_feed_text_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

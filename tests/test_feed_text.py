@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from flightlake.plans import ingest
-from flightlake.sources.feed import read_feed_text
+from flightlake.sources.feed import read_feed_text, read_feed_text_stream
 
 # Made-up receiver output for the test: two good messages, a cut line, and a
 # carriage return inside a field; the file ends with a newline.
@@ -48,3 +48,29 @@ def test_a_large_file_is_read_by_several_tasks(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert found == {(name, k): line for name, lines in files.items() for k, line in enumerate(lines, 1)}
+
+
+def _streamed(spark, landing, name):
+    """The lines of all landed files, and the plan of the batch that read them."""
+    found = []
+
+    def keep(batch, batch_id):
+        found.extend((os.path.basename(r.source_file), r.line_no, r.line) for r in batch.collect())
+
+    lines = read_feed_text_stream(spark, landing)
+    query = lines.writeStream.foreachBatch(keep).option("checkpointLocation", name).trigger(availableNow=True).start()
+    query.awaitTermination()
+    return sorted(found), query._jsq.explainInternal(True)
+
+
+def test_streamed_files_are_taken_apart_once(spark, scratch):
+    """Made-up files with every kind of ending; no line carries the text of its whole file along."""
+    texts = {"a": "", "b": "\n", "c": "x\r\n\ny", "d": "x\n\n", "e": "\r\r\n"}
+    os.makedirs(os.path.join(scratch, "landing"))
+    for name, text in texts.items():
+        with open(os.path.join(scratch, "landing", name), "w", newline="") as out:
+            out.write(text)
+    found, plan = _streamed(spark, os.path.join(scratch, "landing"), os.path.join(scratch, "checkpoint"))
+    assert found == [("b", 1, ""), ("c", 1, "x\r"), ("c", 2, ""), ("c", 3, "y"), ("d", 1, "x"), ("d", 2, ""), ("e", 1, "\r\r")]
+    after_split = plan.split("Optimized Logical Plan")[1].split("Generate")[0]
+    assert "line" in after_split and "value#" not in after_split
