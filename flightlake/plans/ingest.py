@@ -1,9 +1,10 @@
 """Batch ingest: landed feed lines -> stored ``squitters`` plus a reject table.
 
 The whole ingest is one narrow stage per output (scan -> decode -> enrich ->
-write) with no shuffle; it scales with the number of feed files. Rows are
-appended by column name and partitioned by ``ingest_date`` so readers prune
-whole days.
+write); it scales with the number of feed files. Lines are shuffled only if the
+files are so large that a task could not sort its rows by day in little memory.
+Rows are appended by column name and partitioned by ``ingest_date`` so readers
+prune whole days.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from flightlake.operators.enrich import to_squitters
 from flightlake.schemas import SQUITTER_COLUMNS
 from flightlake.session import scratch_dir
 from flightlake.sources import tables
-from flightlake.sources.sinks import append_squitters, read_squitters_at
+from flightlake.sources.sinks import append_squitters, in_small_tasks, read_squitters_at
 
 
 def stored_rows(feed: DataFrame, receiver: Receiver = HOME_RECEIVER) -> DataFrame:
@@ -52,13 +53,13 @@ def run_batch_ingest(
 ) -> IngestReport:
     """Append the storable rows to ``squitters_path`` and quarantine the rest.
 
-    The rows are counted as they are written, so nothing is read again for the
+    The rows are counted as they are written, so nothing is decoded again for the
     report. Each output is its own narrow job over the feed; the feed is
     re-read rather than cached, which keeps executor memory flat.
     """
     added, refused = Observation(), Observation()
     total = F.count(F.lit(1)).alias("rows")
-    append_squitters(stored_rows(feed, receiver).observe(added, total), squitters_path)
+    append_squitters(stored_rows(in_small_tasks(feed), receiver).observe(added, total), squitters_path)
     rejected_rows(feed).observe(refused, total).write.mode("append").parquet(rejects_path)
     rows_added, rows_rejected = added.get["rows"], refused.get["rows"]
     return IngestReport(rows_added + rows_rejected, rows_added, rows_rejected)

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from flightlake import schemas
 from flightlake.schemas import SQUITTER_COLUMNS
 
+# Rows that one task sorts by day while it writes them (about 330 MB of memory). With
+# more than 200 tasks, Spark also holds an input task's rows in memory to deal them.
+ROWS_PER_TASK = 750_000
+
 
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -46,6 +50,19 @@ def refuse_stream_table(spark: SparkSession, path: str) -> None:
         raise ValueError(f"{path} is written by a stream; compact it into a new table before a batch job writes to it")
 
 
+def in_small_tasks(rows: DataFrame) -> DataFrame:
+    """The rows in tasks small enough to sort theirs by day in memory before writing them.
+
+    Rows stay where they are unless a task would get more than ``ROWS_PER_TASK``.
+    They are dealt by their values, as Spark would sort them first to deal them in turn.
+    """
+    per_task = rows.groupBy(F.spark_partition_id()).count()
+    total, most = per_task.agg(F.sum("count"), F.max("count")).first()
+    if (most or 0) <= ROWS_PER_TASK:
+        return rows
+    return rows.repartition(-(-total // ROWS_PER_TASK), *rows.columns)
+
+
 def append_squitters(rows: DataFrame, path: str) -> None:
     """Append rows to a squitters table, by column name, partitioned by day."""
     refuse_stream_table(rows.sparkSession, path)

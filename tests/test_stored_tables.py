@@ -42,6 +42,19 @@ def test_batch_ingest_does_not_shuffle(spark, sf001):
     assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
 
 
+def test_large_feeds_are_written_by_more_tasks(spark, sf001, scratch, monkeypatch):
+    """A task sorts its rows by day in memory, so it must not get a whole large file."""
+    monkeypatch.setattr("flightlake.sources.sinks.ROWS_PER_TASK", 100, raising=False)
+    feed = tables.feed_lines(spark, sf001).coalesce(1)
+    maintenance.reload_days(feed, f"{scratch}/reloaded")
+    ingest.run_batch_ingest(feed, f"{scratch}/ingested", f"{scratch}/rejects")
+    want = Counter(map(tuple, ingest.stored_rows(feed).collect()))
+    for path in (f"{scratch}/reloaded", f"{scratch}/ingested"):
+        tasks = {f.rsplit("/", 1)[1].split("-")[1] for f in list_files(spark, path)}
+        assert len(tasks) == -(-feed.count() // 100) > 1
+        assert Counter(map(tuple, read_squitters_at(spark, path).collect())) == want
+
+
 def test_batch_jobs_refuse_a_table_that_a_stream_writes(spark, sf001, scratch):
     feed = tables.feed_lines(spark, sf001)
     feed.write.parquet(f"{scratch}/landing")
